@@ -47,8 +47,16 @@ def period_filter(
 
 
 def unique_clicks(clicks: DataFrame) -> DataFrame:
-    """One row per ``click_id``: re-delivered copies of a click count once."""
-    return clicks.dropDuplicates(["click_id"])
+    """One row per click: re-delivered copies count once.
+
+    Copies of a click are whole-row copies sharing one ``click_id``, so a
+    hash-based distinct over the columns a report needs (``click_id``
+    included) removes them. Project to those columns first: the distinct
+    shuffles only what it is given, spread evenly by ``click_id``.
+    """
+    if "click_id" not in clicks.columns:
+        raise ValueError("unique_clicks needs the click_id column")
+    return clicks.distinct()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -221,7 +229,8 @@ def affix_exclusion(df: DataFrame, column: str, prefix: str) -> DataFrame:
 def page_views(clicks: DataFrame, start, end, excluded_prefix: str = "/gts") -> DataFrame:
     """Unique page views of ``[start, end)`` outside redirect pages, page known."""
     views = period_filter(clicks, start, end, source=settings.PAGE_VIEW_SOURCE)
-    return unique_clicks(affix_exclusion(views, "page", excluded_prefix))
+    views = affix_exclusion(views, "page", excluded_prefix).select("click_id", "page", "sub_channel")
+    return unique_clicks(views)
 
 
 def pageviews_by_channel(

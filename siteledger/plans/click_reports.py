@@ -72,7 +72,8 @@ def validate_specs(specs: DataFrame) -> None:
 
 
 def _spec_rows(specs: DataFrame) -> DataFrame:
-    return specs.dropDuplicates(["report_id", "product_type"]).select(
+    # report_specs holds one row per (report_id, product_type), so no de-dup.
+    return specs.select(
         "report_id",
         F.col("provider").alias("spec_provider"),
         F.lower("provider").alias("provider_key"),
@@ -87,7 +88,7 @@ def _spec_rows(specs: DataFrame) -> DataFrame:
 
 def configured_clicks(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     """Clicks whose provider (ignoring case) and type appear in some spec."""
-    keys = specs.select(F.lower("provider").alias("_pk"), F.col("product_type").alias("_pt")).distinct()
+    keys = specs.select(F.lower("provider").alias("_pk"), F.col("product_type").alias("_pt"))
     return clicks.join(
         keys,
         (F.lower(clicks["provider_name"]) == keys["_pk"]) & (clicks["product_type"] == keys["_pt"]),
@@ -95,84 +96,54 @@ def configured_clicks(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+#: Click columns the report cells need.
+CLICK_COLUMNS = ("click_id", "date", "provider_name", "product_type", "product_name", "converted", "earnings_per_e2e")
+
+
 def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     """Long report cells for de-duplicated clicks tagged with a ``period``.
 
-    ``specs`` carries a ``period`` column too: a report is built for a period
-    only where a spec row names that period, so one pass can build this month
-    for every report and last month for some.
+    ``specs`` has one row per spec row and period to build: a report is built
+    for a period only where such a row exists, so one pass can build this
+    month for every report and last month for some.
     """
-    daily = clicks.groupBy(
-        "period",
-        F.lower("provider_name").alias("provider_key"),
-        "product_type",
-        "product_name",
-        "date",
-    ).agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.coalesce(F.sum("converted"), F.lit(0)).cast("decimal(38,2)").alias("apps"),
-        F.coalesce(F.sum("earnings_per_e2e"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
-    )
-    periods = specs.select(F.col("report_id").alias("_rid"), "period").distinct()
-    spec = _spec_rows(specs.drop("period"))
-    spec = spec.join(periods, spec["report_id"] == periods["_rid"]).drop("_rid")
-    daily = daily.select(
-        F.col("period").alias("_period"),
-        F.col("provider_key").alias("_provider_key"),
-        F.col("product_type").alias("_type"),
-        "product_name",
-        "date",
-        "clicks",
-        "apps",
-        "spend",
-    )
-    j = daily.join(
-        spec,
-        (F.col("_period") == F.col("period"))
-        & (F.col("_provider_key") == F.col("provider_key"))
-        & (F.col("_type") == F.col("spec_type")),
-    ).select(
+    spec = specs.select(
         "report_id",
-        "period",
-        "spec_provider",
-        "spec_type",
+        F.col("period").alias("spec_period"),
+        F.col("provider").alias("spec_provider"),
+        F.lower("provider").alias("provider_key"),
+        F.col("product_type").alias("spec_type"),
         "metrics",
         "level",
         "regex",
         "label",
         "other_label",
-        "product_name",
-        "date",
-        "clicks",
-        "apps",
-        "spend",
     )
-
-    per_section = Window.partitionBy("report_id", "period", "spec_type")
-    j = j.withColumn("n_products", F.size(F.collect_set(F.struct("product_name")).over(per_section)))
-    n_products = F.col("n_products")
-    matched = F.coalesce(F.regexp_like(F.col("product_name"), F.col("regex")), F.lit(False))
+    j = clicks.join(
+        spec,
+        (clicks["period"] == spec["spec_period"])
+        & (F.lower(clicks["provider_name"]) == spec["provider_key"])
+        & (clicks["product_type"] == spec["spec_type"]),
+    )
 
     def col(col_type, col_product, rank, name):
         return F.struct(
             col_type.alias("col_type"),
             col_product.cast("string").alias("col_product"),
-            F.lit(rank).alias("s2") if isinstance(rank, int) else rank.alias("s2"),
+            (F.lit(rank) if isinstance(rank, int) else rank).alias("s2"),
             name.cast("string").alias("s3"),
         )
 
+    matched = F.coalesce(F.regexp_like(F.col("product_name"), F.col("regex")), F.lit(False))
     total = F.lit(settings.TOTAL_LABEL)
     none = F.lit(None).cast("string")
     t = F.col("spec_type")
+    name = F.col("product_name")
+    # Every click adds to one column, and a product-level click also to its
+    # type's subtotal (dropped below when the type has a single product).
     contributions = (
         F.when(F.col("level") == "type", F.array(col(t, total, 1, none)))
-        .when(
-            F.col("level") == "product",
-            F.when(
-                n_products > 1,
-                F.array(col(t, F.col("product_name"), 0, F.col("product_name")), col(t, total, 1, none)),
-            ).otherwise(F.array(col(t, F.col("product_name"), 0, F.col("product_name")))),
-        )
+        .when(F.col("level") == "product", F.array(col(t, name, 0, name), col(t, total, 1, none)))
         .when(
             F.col("level") == "regex",
             F.array(
@@ -185,27 +156,46 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
             ),
         )
     )
-    exploded = j.withColumn("c", F.explode(contributions)).select("*", "c.*").drop("c", "n_products")
-    summed = exploded.groupBy(
-        "report_id", "period", "spec_provider", "spec_type", "col_type", "col_product", "s2", "s3", "date"
-    ).agg(
-        F.first("metrics").alias("metrics"),
-        F.sum("clicks").cast("decimal(38,2)").alias("Clicks"),
-        F.sum("apps").cast("decimal(38,2)").alias("Apps"),
-        F.sum("spend").cast("decimal(38,2)").alias("Spend"),
+    sums = (
+        j.select("report_id", "spec_period", "spec_provider", "spec_type", "metrics", "level", "date",
+                 "converted", "earnings_per_e2e", F.explode(contributions).alias("c"))
+        .select("*", "c.*")
+        .groupBy("report_id", "spec_period", "spec_provider", "spec_type", "metrics", "level",
+                 "col_type", "col_product", "s2", "s3", "date")
+        .agg(
+            F.count(F.lit(1)).cast("decimal(38,2)").alias("Clicks"),
+            F.coalesce(F.sum("converted"), F.lit(0)).cast("decimal(38,2)").alias("Apps"),
+            F.coalesce(F.sum("earnings_per_e2e"), F.lit(0)).cast("decimal(38,2)").alias("Spend"),
+        )
+        .withColumnRenamed("spec_period", "period")
+    )
+
+    # From here on rows are report cells, bounded by report size; one
+    # exchange on (report_id, period) serves both windows and the final
+    # per-column aggregate.
+    by_report = Window.partitionBy("report_id", "period")
+    by_section = Window.partitionBy("report_id", "period", "spec_type")
+    is_product_col = (F.col("level") == "product") & (F.col("s2") == 0)
+    n_products = F.size(F.collect_set(F.when(is_product_col, F.struct("col_product"))).over(by_section))
+    is_subtotal = (F.col("level") == "product") & (F.col("s2") == 1)
+    kept = (
+        sums.repartition("report_id", "period")
+        .withColumn("n_products", n_products)
+        .where(~is_subtotal | (F.col("n_products") > 1))
     )
-    cells = summed.select(
-        "*", F.posexplode("metrics").alias("m_pos", "metric")
+    cells = kept.select(
+        "report_id", "period", "spec_provider", "spec_type", "col_type", "col_product", "s2", "s3", "date",
+        F.posexplode("metrics").alias("m_pos", "metric"), "Clicks", "Apps", "Spend",
     ).withColumn(
         "value",
         F.when(F.col("metric") == "Clicks", F.col("Clicks"))
         .when(F.col("metric") == "Apps", F.col("Apps"))
         .otherwise(F.col("Spend")),
     )
-    by_report = Window.partitionBy("report_id", "period").orderBy(
+    ordered = by_report.orderBy(
         F.col("spec_type").asc(), F.col("s2").asc(), F.col("s3").asc_nulls_last(), F.col("m_pos").asc()
     )
-    cells = cells.withColumn("col_pos", F.dense_rank().over(by_report).cast("int")).select(
+    cells = cells.select(
         "report_id",
         "period",
         F.col("spec_provider").alias("provider"),
@@ -213,25 +203,35 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
         F.col("col_product").alias("product"),
         "metric",
         "date",
-        "col_pos",
         "value",
+        F.dense_rank().over(ordered).cast("int").alias("col_pos"),
+        # Days on which the report had any click: at most the days of one
+        # period, so the list stays small whatever the data size.
+        F.array_sort(F.collect_set("date").over(by_report)).alias("days"),
     )
-
-    columns = cells.select("report_id", "period", "provider", "product_type", "product", "metric", "col_pos").distinct()
-    days = cells.select("report_id", "period", "date").distinct()
-    grid = (
-        columns.join(days, ["report_id", "period"])
-        .join(cells.select("report_id", "period", "col_pos", "date", "value"), ["report_id", "period", "col_pos", "date"], "left")
-        .withColumn("value", F.coalesce("value", F.lit(0).cast("decimal(38,2)")))
-        .withColumn("is_total", F.lit(False))
+    columns = cells.groupBy("report_id", "period", "col_pos", "provider", "product_type", "product", "metric").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("by_day"),
+        F.first("days").alias("days"),
+        F.sum("value").cast("decimal(38,2)").alias("total"),
     )
-    totals = (
-        cells.groupBy("report_id", "period", "provider", "product_type", "product", "metric", "col_pos")
-        .agg(F.sum("value").cast("decimal(38,2)").alias("value"))
-        .withColumn("date", F.lit(None).cast("date"))
-        .withColumn("is_total", F.lit(True))
+    # One slot per report day plus a NULL slot for the total row.
+    slots = columns.select("*", F.explode(F.concat("days", F.array(F.lit(None).cast("date")))).alias("date"))
+    is_total = F.col("date").isNull()
+    return slots.select(
+        "report_id",
+        "period",
+        "provider",
+        "product_type",
+        "product",
+        "metric",
+        "date",
+        is_total.alias("is_total"),
+        "col_pos",
+        F.when(is_total, F.col("total"))
+        .otherwise(F.coalesce(F.try_element_at("by_day", F.col("date")), F.lit(0).cast("decimal(38,2)")))
+        .cast("decimal(38,2)")
+        .alias("value"),
     )
-    return grid.select(*CELL_COLUMNS).unionByName(totals.select(*CELL_COLUMNS))
 
 
 def provider_click_report(
@@ -242,9 +242,9 @@ def provider_click_report(
     period_label: str,
 ) -> DataFrame:
     """Cells of every spec'd report for clicks of ``[start, end)``."""
-    period_clicks = unique_clicks(configured_clicks(period_filter(clicks, start, end), specs)).withColumn(
-        "period", F.lit(period_label)
-    )
+    period_clicks = unique_clicks(
+        configured_clicks(period_filter(clicks, start, end), specs).select(*CLICK_COLUMNS)
+    ).withColumn("period", F.lit(period_label))
     return report_cells(period_clicks, specs.withColumn("period", F.lit(period_label)))
 
 
@@ -261,7 +261,8 @@ def all_provider_report(clicks: DataFrame, start: dt.date, end: dt.date) -> Data
     NULL last, so ranks are unique. The window runs over the aggregate, whose
     size is bounded by types times providers.
     """
-    counts = provider_clicks(unique_clicks(period_filter(clicks, start, end)))
+    period = period_filter(clicks, start, end).select("click_id", "product_type", "provider_name")
+    counts = provider_clicks(unique_clicks(period))
     return rank_by_clicks(counts, "rank_in_type")
 
 

@@ -13,7 +13,10 @@ from siteledger.sources.tables import read_table
 
 def _period_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "click_log")
-    return ops.unique_clicks(ops.period_filter(log, MTD_START, AS_OF))
+    period = ops.period_filter(log, MTD_START, AS_OF).select(
+        "click_id", "date", "provider_name", "product_type", "product_name", "converted", "earnings_per_e2e"
+    )
+    return ops.unique_clicks(period)
 
 
 def run_period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
