@@ -226,3 +226,30 @@ def flatten_struct(parsed_responses: DataFrame, schema: DataType | None = None)
             value = F.try_variant_get(F.col("doc"), path, dtype.simpleString())
         cols.append(value.alias(".".join(parts)))
     return parsed_responses.where("valid").select(*cols)
+
+
+def quote_records(parsed_responses: DataFrame) -> DataFrame:
+    """Quote-shaped responses as one row per quote record."""
+    recs = _exploded(parsed_responses, QUOTES_PATH)
+    return recs.select(
+        "id",
+        "pos",
+        field("rec", "$.id", "bigint").alias("quote_id"),
+        field("rec", "$.product.name", "string").alias("product_name"),
+        field("rec", "$.product.tier", "int").alias("tier"),
+        field("rec", "$.price.amount", "double").alias("amount"),
+        field("rec", "$.price.gst", "double").alias("gst"),
+    )
+
+
+def envelope_benefits(parsed_responses: DataFrame) -> DataFrame:
+    """Benefits of envelope product records as a child table keyed by
+    response, record position and benefit position."""
+    recs = _exploded(parsed_responses, ENVELOPE_PATH)
+    return recs.select("id", "pos", F.posexplode(records(F.col("rec"), BENEFITS_PATH)).alias("benefit_pos", "b")).select(
+        "id",
+        "pos",
+        F.col("benefit_pos").cast("int").alias("benefit_pos"),
+        F.try_variant_get("b", "$.name", "string").alias("name"),
+        F.try_variant_get("b", "$.limit", "bigint").alias("limit"),
+    )

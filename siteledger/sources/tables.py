@@ -10,40 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from siteledger.sources.schema_text import struct
+
 SCHEMAS: dict[str, StructType] = {
-    "click_log": StructType.fromDDL(
+    "click_log": struct(
         "click_id bigint, date date, clicked_at timestamp_ntz, loaded_at timestamp_ntz, "
         "source string, provider_name string, product_type string, product_id bigint, "
         "product_name string, converted int, earnings_per_e2e decimal(18,2), page string, "
         "sub_channel string"
     ),
-    "product_master": StructType.fromDDL(
+    "product_master": struct(
         "product_type string, product_id bigint, product_name string, provider_id bigint, "
         "provider_name string, product_group_id bigint, product_group_name string"
     ),
-    "field_changes": StructType.fromDDL(
+    "field_changes": struct(
         "change_id bigint, product_type string, product_id bigint, field_name string, "
         "field_value string, previous_field_value string, state string, "
         "scheduled_at timestamp_ntz, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
-    "cms_pages": StructType.fromDDL(
+    "cms_pages": struct(
         "id bigint, path string, is_published int, published_at timestamp_ntz, "
         "page_updated_at timestamp_ntz, updater_id bigint, cms_template_id bigint"
     ),
-    "cms_components": StructType.fromDDL("id bigint, cms_page_id bigint, kind string, hidden int"),
-    "cms_entities": StructType.fromDDL(
+    "cms_components": struct("id bigint, cms_page_id bigint, kind string, hidden int"),
+    "cms_entities": struct(
         "id bigint, cms_page_id bigint, cms_component_entity_id bigint, "
         "cms_component_prop_id int, published_content string"
     ),
-    "cms_authors_pages": StructType.fromDDL("cms_page_id bigint, cms_author_id bigint"),
-    "cms_authors": StructType.fromDDL("id bigint, name string"),
-    "cms_users": StructType.fromDDL("id bigint, name string"),
-    "cms_templates": StructType.fromDDL("id bigint, name string"),
-    "report_specs": StructType.fromDDL(
+    "cms_authors_pages": struct("cms_page_id bigint, cms_author_id bigint"),
+    "cms_authors": struct("id bigint, name string"),
+    "cms_users": struct("id bigint, name string"),
+    "cms_templates": struct("id bigint, name string"),
+    "report_specs": struct(
         "report_id string, provider string, product_type string, metrics array<string>, "
         "level string, regex string, label string, other_label string"
     ),
-    "quote_responses": StructType.fromDDL(
+    "quote_responses": struct(
         "id bigint, request_url string, third_party_response string, received_at timestamp_ntz"
     ),
 }
