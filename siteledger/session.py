@@ -47,8 +47,10 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # A session that already existed keeps its static settings; SQL
+    # settings can still be applied to it.
     for key, value in conf.items():
-        if not key.startswith("spark.ui") and key != "spark.sql.shuffle.partitions":
+        if key.startswith("spark.sql.") and key != "spark.sql.shuffle.partitions":
             spark.conf.set(key, value)
     return spark
 
