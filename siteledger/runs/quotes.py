@@ -40,3 +40,18 @@ def run_pluck_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_flatten_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat quote records of all three response shapes."""
     return plan.flatten_quotes(_parsed(spark, tables_dir))
+
+
+def run_quote_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote records of quote-shaped responses."""
+    return plan.quote_records(_parsed(spark, tables_dir))
+
+
+def run_envelope_benefits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefits of envelope product records, one row per benefit."""
+    return plan.envelope_benefits(_parsed(spark, tables_dir))
+
+
+def run_malformed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that are NULL, empty or not valid JSON, with the reason."""
+    return plan.malformed(_parsed(spark, tables_dir))
