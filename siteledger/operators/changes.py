@@ -73,14 +73,17 @@ def changed_fields(enriched: DataFrame) -> DataFrame:
     """Per changed product, its field names joined with ``', '`` in time order.
 
     Ordered by day of the change, then field name, then change time. A field
-    changed twice (or saved twice) appears twice. The list holds one entry
-    per change of the product in the run window.
+    changed twice (or saved twice) appears twice. A product edited very often
+    would put all its changes in one group, so the names are first joined
+    per product and day (many groups, each sorted on its own) and the day
+    chunks, one per day of the run window, are then joined in day order.
     """
-    entry = F.struct(
-        F.to_date("updated_at").alias("d"), F.col("field_name").alias("f"), F.col("updated_at").alias("t")
+    entry = F.struct(F.col("field_name").alias("f"), F.col("updated_at").alias("t"))
+    per_day = enriched.groupBy(*PRODUCT_KEY, F.to_date("updated_at").alias("d")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["f"]), ", ").alias("chunk")
     )
-    names = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["f"])
-    return enriched.groupBy(*PRODUCT_KEY).agg(F.array_join(names, ", ").alias("changed_fields"))
+    chunks = F.transform(F.array_sort(F.collect_list(F.struct("d", "chunk"))), lambda c: c["chunk"])
+    return per_day.groupBy(*PRODUCT_KEY).agg(F.array_join(chunks, ", ").alias("changed_fields"))
 
 
 def ids_by_type(changes: DataFrame) -> DataFrame:

@@ -308,6 +308,12 @@ def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
     columns named by position and a ``report_id`` column. Only the column
     keys of the displayed report are collected to the driver.
     """
+    from siteledger.session import shared_folder
+
+    shared_folder(cells.sparkSession)
+    # The header keys are collected before pivoting; checkpointing first
+    # keeps the report from being computed twice.
+    cells = cells.checkpoint()
     if report_id is not None:
         one = cells.where(F.col("report_id") == report_id)
         heads = (
