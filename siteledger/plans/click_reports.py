@@ -156,6 +156,9 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
             ),
         )
     )
+    # From here on rows are report cells, bounded by report size; one
+    # exchange on (report_id, period) serves both windows and the final
+    # per-column aggregate.
     sums = (
         j.select("report_id", "spec_period", "spec_provider", "spec_type", "metrics", "level", "date",
                  "converted", "earnings_per_e2e", F.explode(contributions).alias("c"))
@@ -170,17 +173,16 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
         .withColumnRenamed("spec_period", "period")
     )
 
-    # From here on rows are report cells, bounded by report size; one
-    # exchange on (report_id, period) serves both windows and the final
-    # per-column aggregate.
     by_report = Window.partitionBy("report_id", "period")
-    by_section = Window.partitionBy("report_id", "period", "spec_type")
     is_product_col = (F.col("level") == "product") & (F.col("s2") == 0)
-    n_products = F.size(F.collect_set(F.when(is_product_col, F.struct("col_product"))).over(by_section))
+    product_cols = F.collect_set(F.when(is_product_col, F.struct("spec_type", "col_product"))).over(by_report)
     is_subtotal = (F.col("level") == "product") & (F.col("s2") == 1)
     kept = (
-        sums.repartition("report_id", "period")
-        .withColumn("n_products", n_products)
+        sums.withColumn("_product_cols", product_cols)
+        .withColumn(
+            "n_products",
+            F.size(F.filter("_product_cols", lambda c: c["spec_type"] == F.col("spec_type"))),
+        )
         .where(~is_subtotal | (F.col("n_products") > 1))
     )
     cells = kept.select(
