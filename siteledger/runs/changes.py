@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteledger import settings
 from siteledger.functions import dates, text, urls
@@ -177,5 +176,3 @@ def run_local_run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "quote_responses")
     return q.select("id", dates.local_run_stamp("received_at", LOCAL_ZONE).alias("stamp"))
 
-
-__all__ = [name for name in dir() if name.startswith("run_")] + ["F"]

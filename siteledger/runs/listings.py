@@ -14,20 +14,25 @@ from siteledger.runs.schedule import AS_OF
 from siteledger.sources.tables import read_table
 
 
+def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in names]
+
+
 def listings_at(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The listings inventory of the tables in ``tables_dir`` on ``as_of``."""
-    r = lambda name: read_table(spark, tables_dir, name)
-    return plan.page_listings(
-        r("cms_entities"),
-        r("cms_pages"),
-        r("cms_components"),
-        r("cms_authors_pages"),
-        r("cms_authors"),
-        r("cms_users"),
-        r("cms_templates"),
-        r("product_master"),
-        as_of,
+    inputs = _tables(
+        spark,
+        tables_dir,
+        "cms_entities",
+        "cms_pages",
+        "cms_components",
+        "cms_authors_pages",
+        "cms_authors",
+        "cms_users",
+        "cms_templates",
+        "product_master",
     )
+    return plan.page_listings(*inputs, as_of)
 
 
 def run_page_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,20 +80,18 @@ def run_listings_with_traffic(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_visible_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-id properties with content on published pages in shown components."""
-    r = lambda name: read_table(spark, tables_dir, name)
-    return cms.visible_components(r("cms_entities"), r("cms_pages"), r("cms_components"))
+    return cms.visible_components(*_tables(spark, tables_dir, "cms_entities", "cms_pages", "cms_components"))
 
 
 def run_dimension_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-id properties with page, editor, template and visibility."""
-    r = lambda name: read_table(spark, tables_dir, name)
-    return cms.dimension_chain(r("cms_entities"), r("cms_pages"), r("cms_users"), r("cms_templates"), r("cms_components"))
+    names = ("cms_entities", "cms_pages", "cms_users", "cms_templates", "cms_components")
+    return cms.dimension_chain(*_tables(spark, tables_dir, *names))
 
 
 def run_page_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages with one row per bridged author."""
-    r = lambda name: read_table(spark, tables_dir, name)
-    return cms.page_authors(r("cms_pages"), r("cms_authors_pages"), r("cms_authors"))
+    return cms.page_authors(*_tables(spark, tables_dir, "cms_pages", "cms_authors_pages", "cms_authors"))
 
 
 def run_eav_sibling_match(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from siteledger.operators.changes import changed_fields, committed_changes, details_in_worklist, impact_by_id, impact_by_name
 from siteledger.plans.change_impact import change_details, change_worklist
@@ -17,7 +16,9 @@ FRESH = dt.datetime(2026, 6, 1)
 
 
 def cms(spark, entities, pages, components, bridge, authors, users=(), templates=(), catalog=()):
-    s = lambda name, rows: spark.createDataFrame(list(rows), SCHEMAS[name])
+    def s(name, rows):
+        return spark.createDataFrame(list(rows), SCHEMAS[name])
+
     return page_listings(
         s("cms_entities", entities),
         s("cms_pages", pages),
