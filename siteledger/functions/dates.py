@@ -11,6 +11,28 @@ from siteledger import settings
 from siteledger.functions._cols import as_col
 
 
+#: English month names, January first, as report period labels spell them.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
+
+def period_label(day: dt.date) -> str:
+    """English month name and year of ``day``, such as ``'March 2026'``,
+    whatever the locale of the process."""
+    return f"{MONTH_NAMES[day.month - 1]} {day.year}"
+
+
+def zoneless(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the wall time of ``value``.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _date(value) -> Column:
     if isinstance(value, (dt.date, str)):
         return F.lit(value).cast("date")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger import settings
+from siteledger.functions.dates import zoneless
 from siteledger.functions.text import scrub_value
 from siteledger.operators.ordering import asc, position_within
 
@@ -34,7 +35,7 @@ def committed_changes(
     values). Comparisons are exact.
     """
     return changes.where(
-        (F.col("updated_at") > F.lit(since).cast("timestamp_ntz"))
+        (F.col("updated_at") > zoneless(since))
         & (F.col("state") == "updated")
         & (F.col("product_type") != excluded_type)
         & (F.col("field_name") != excluded_field)
@@ -187,7 +188,7 @@ def monetised_products(links: DataFrame, link_versions: DataFrame, since) -> Dat
     current links whose type does not end in ``Version``; distinct pairs with
     no NULL part.
     """
-    recent = link_versions.where((F.col("active") == 1) & (F.col("created_at") > F.lit(since))).select(*PRODUCT_KEY)
+    recent = link_versions.where((F.col("active") == 1) & (F.col("created_at") > zoneless(since))).select(*PRODUCT_KEY)
     current = links.where((F.col("active") == 1) & ~F.col("product_type").endswith("Version")).select(*PRODUCT_KEY)
     return (
         recent.unionByName(current)

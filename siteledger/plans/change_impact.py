@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger import settings
+from siteledger.functions.dates import zoneless
 from siteledger.functions.text import scrub_value
 from siteledger.functions.urls import product_deep_url, product_url
 from siteledger.operators.changes import (
@@ -110,7 +111,7 @@ def worklist_layout(rows: DataFrame, run_time: dt.datetime, gts_live: str = sett
         "page_author",
         F.lit(gts_live).alias("gts_live"),
         "page_last_updated",
-        F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
+        zoneless(run_time).alias("run_time"),
     )
 
 
@@ -137,7 +138,7 @@ def detail_rows(
         scrub_value("previous_field_value").alias("previous_value"),
         "scheduled_at",
         F.col("updated_at").alias("added_to_admin"),
-        F.lit(run_time).cast("timestamp_ntz").alias("run_timestamp"),
+        zoneless(run_time).alias("run_timestamp"),
         "provider_id",
         "product_group_id",
         "product_group_name",
@@ -170,7 +171,7 @@ def run_summary(worklist: DataFrame, details: DataFrame, run_time: dt.datetime)
         pages.alias("pages"),
         F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("changes"),
         (pages > 0).alias("notify"),
-        F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
+        zoneless(run_time).alias("run_time"),
     )
 
 
@@ -227,6 +228,6 @@ def monetised_change_report(
         *WORKLIST_COLUMNS[:6],
         F.lit(settings.GTS_LIVE_DEFAULT).alias("gts_live"),
         "page_last_updated",
-        F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
+        zoneless(run_time).alias("run_time"),
         "product_page_link",
     )

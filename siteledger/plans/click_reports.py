@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger import settings
-from siteledger.functions.dates import month_label
+from siteledger.functions.dates import month_label, period_label
 from siteledger.operators.clicks import period_filter, provider_clicks, unique_clicks
 
 CELL_COLUMNS = (
@@ -253,7 +253,7 @@ def provider_click_report(
 def month_to_date_report(clicks: DataFrame, specs: DataFrame, as_of: dt.date) -> DataFrame:
     """:func:`provider_click_report` for the month to date of ``as_of``."""
     start = as_of.replace(day=1)
-    return provider_click_report(clicks, specs, start, as_of, start.strftime("%B %Y"))
+    return provider_click_report(clicks, specs, start, as_of, period_label(start))
 
 
 def all_provider_report(clicks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -335,11 +335,6 @@ def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
     )
 
 
-def period_label(day: dt.date) -> str:
-    """English month label of ``day``, as report periods are named."""
-    return day.strftime("%B %Y")
-
-
 __all__ = [
     "CELL_COLUMNS",
     "SpecError",

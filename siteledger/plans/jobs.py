@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.dates import period_label
 from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.operators.clicks import period_filter, unique_clicks
 from siteledger.plans import schemas
@@ -80,7 +81,7 @@ def month_rollover(specs: DataFrame, manifest: DataFrame, as_of: dt.date) -> Dat
 def _labels(as_of: dt.date) -> tuple[str, str]:
     start = as_of.replace(day=1)
     prior = (start - dt.timedelta(days=1)).replace(day=1)
-    return start.strftime("%B %Y"), prior.strftime("%B %Y")
+    return period_label(start), period_label(prior)
 
 
 def click_report_job(

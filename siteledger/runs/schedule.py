@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from siteledger.functions.dates import period_label
+
 #: Run date of the click, listing and change reports.
 AS_OF = dt.date(2026, 6, 20)
 
@@ -19,9 +21,9 @@ WATERMARK = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 #: Month to date and the month before it.
 MTD_START = AS_OF.replace(day=1)
-MTD_LABEL = MTD_START.strftime("%B %Y")
+MTD_LABEL = period_label(MTD_START)
 PRIOR_START = (MTD_START - dt.timedelta(days=1)).replace(day=1)
-PRIOR_LABEL = PRIOR_START.strftime("%B %Y")
+PRIOR_LABEL = period_label(PRIOR_START)
 
 #: Product type denied from the catalog rows of configured types.
 DENIED_TYPE = "Electricity"
