@@ -252,3 +252,19 @@ def pageviews_by_channel(
         F.count_if(ch.isNotNull() & ~ch.isin(*not_paid)).alias("other_paid"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def late_clicks_by_day(clicks: DataFrame) -> DataFrame:
+    """Per source and click day: unique rows, rows that landed on a later
+    day, and the largest delay in days.
+
+    Late rows are why reports rebuild their whole period on every run rather
+    than appending only the last day.
+    """
+    unique = unique_clicks(clicks.select("click_id", "source", "date", "loaded_at"))
+    delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    return unique.groupBy("source", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > 0).alias("late_rows"),
+        F.greatest(F.max(delay), F.lit(0)).alias("max_days_late"),
+    )

@@ -170,3 +170,16 @@ def sort_listings(listings: DataFrame) -> DataFrame:
         )
     ]
     return position_within(listings, ["recency"], order)
+
+
+def page_freshness_summary(listings: DataFrame) -> DataFrame:
+    """Per product type: listings, listings on fresh and stale pages, and the
+    distinct pages carrying them, for planning editorial reviews."""
+    fresh = F.col("recency") == settings.FRESH_SCORE
+    return listings.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(fresh).alias("fresh_listings"),
+        F.count_if(~fresh).alias("stale_listings"),
+        F.count_distinct("page_link").alias("pages"),
+        F.count_distinct(F.when(~fresh, F.col("page_link"))).alias("stale_pages"),
+    )

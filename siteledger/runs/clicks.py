@@ -148,3 +148,8 @@ def run_pivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_regex_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled and other bucket of each product of regex-level reports."""
     return reports.regex_buckets(read_table(spark, tables_dir, "click_log"), read_table(spark, tables_dir, "report_specs"))
+
+
+def run_late_clicks_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that landed after their click day, per source and day."""
+    return ops.late_clicks_by_day(read_table(spark, tables_dir, "click_log"))

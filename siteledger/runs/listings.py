@@ -115,3 +115,8 @@ def run_page_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_recency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freshness score of every page on the run date."""
     return cms.page_recency(read_table(spark, tables_dir, "cms_pages"), AS_OF)
+
+
+def run_page_freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh and stale listings and pages per product type on the run date."""
+    return plan.page_freshness_summary(listings_at(spark, tables_dir))
