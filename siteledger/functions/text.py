@@ -42,7 +42,7 @@ def snake_case(name) -> Column:
     ``'HomeLoan'`` gives ``'home_loan'``; ``'HomeLoanABC'`` gives
     ``'home_loan_a_b_c'``.
     """
-    underscored = F.regexp_replace(as_col(name), F.lit("([A-Z])"), F.lit("_$1"))
+    underscored = F.regexp_replace(as_col(name), F.lit("(\\p{Lu})"), F.lit("_$1"))
     return F.regexp_replace(F.lower(underscored), F.lit("^_"), F.lit(""))
 
 
