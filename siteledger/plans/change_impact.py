@@ -48,6 +48,10 @@ WORKLIST_COLUMNS = (
     "run_time",
 )
 
+#: Details are laid out by change day: a repeated detail row always falls
+#: on the same day, so checks against earlier output read only those days.
+DETAIL_PARTITIONS = ("updated_at",)
+
 DETAIL_COLUMNS = (
     "updated_at",
     "product_type",

@@ -26,7 +26,14 @@ from siteledger.functions.dates import period_label
 from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.operators.clicks import period_filter, unique_clicks
 from siteledger.plans import schemas
-from siteledger.plans.change_impact import detail_rows, enriched_changes, run_summary, worklist_layout, worklist_rows
+from siteledger.plans.change_impact import (
+    DETAIL_PARTITIONS,
+    detail_rows,
+    enriched_changes,
+    run_summary,
+    worklist_layout,
+    worklist_rows,
+)
 from siteledger.plans.click_reports import (
     CLICK_COLUMNS,
     all_provider_report,
@@ -183,7 +190,7 @@ def change_impact_job(
     rows = worklist_rows(enriched_changes(changes, catalog, watermark), listings).checkpoint()
     append_batch(worklist_layout(rows, run_time), worklist_path, batch)
     details = detail_rows(enriched_changes(changes, catalog, watermark), rows.select(*PRODUCT_KEY), run_time)
-    append_batch(details, details_path, batch)
+    append_batch(details, details_path, batch, partition_cols=DETAIL_PARTITIONS)
     worklist_out = read_batches(spark, worklist_path, schemas.WORKLIST).where(F.col("batch_id") == batch)
     details_out = read_batches(spark, details_path, schemas.DETAILS).where(F.col("batch_id") == batch)
     return run_summary(worklist_out, details_out, run_time)

@@ -20,7 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.plans import schemas
-from siteledger.plans.change_impact import DETAIL_COLUMNS, detail_rows, enriched_changes, worklist_layout, worklist_rows
+from siteledger.plans.change_impact import (
+    DETAIL_COLUMNS,
+    DETAIL_PARTITIONS,
+    detail_rows,
+    enriched_changes,
+    worklist_layout,
+    worklist_rows,
+)
 from siteledger.sources.report_store import append_batch, read_batches
 from siteledger.sources.tables import SCHEMAS
 
@@ -50,13 +57,16 @@ def process_batch(
     rows = worklist_rows(enriched, listings)
     append_batch(worklist_layout(rows, run_time), worklist_path, batch_id)
     details = detail_rows(enriched, rows.select(*PRODUCT_KEY), run_time)
-    earlier = read_batches(spark, details_path, schemas.DETAILS).where(F.col("batch_id") != batch_id)
-    # Skip rows already written: the null-safe anti-join only reads earlier
-    # rows of the products this batch touches.
-    earlier = earlier.join(details.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
+    # Skip rows already written by earlier epochs. A repeated row has the
+    # same change day, so only the days of this batch (a short list) are
+    # read from the details table, pruned by its day partitions.
+    days = [r[0] for r in enriched.select(F.to_date("updated_at")).distinct().collect()]
+    earlier = read_batches(spark, details_path, schemas.DETAILS).where(
+        F.col("updated_at").isin(days) & (F.col("batch_id") != batch_id)
+    )
     cond = [details[c].eqNullSafe(earlier[c]) for c in DETAIL_COLUMNS]
     fresh = details.join(earlier.select(*DETAIL_COLUMNS), cond, "left_anti")
-    append_batch(fresh, details_path, batch_id)
+    append_batch(fresh, details_path, batch_id, partition_cols=DETAIL_PARTITIONS)
 
 
 def start_change_stream(
