@@ -52,3 +52,20 @@ def test_listings_scan_prunes_columns(spark):
     text = plan_text(run_page_listings(spark, tables_dir("sf0.001")))
     assert "In(cms_component_prop_id, [381,81])" in text or "cms_component_prop_id" in text
     assert "page_link" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_landed_clicks_prune_date_partitions(spark, scratch):
+    import datetime as dt
+
+    from siteledger.operators.clicks import period_filter
+    from siteledger.sources.click_lake import land_clicks, read_clicks
+    from siteledger.sources.tables import read_table
+
+    path = f"{scratch}/clicks"
+    land_clicks(read_table(spark, tables_dir("sf0.001"), "click_log"), path)
+    june = period_filter(read_clicks(spark, path), dt.date(2026, 6, 1), dt.date(2026, 6, 20))
+    text = plan_text(june)
+    assert "PartitionFilters: [isnotnull(date" in text and "(date#" in text.split("PartitionFilters:")[1].split("\n")[0]
+    assert june.count() == read_table(spark, tables_dir("sf0.001"), "click_log").distinct().where(
+        "source = 'gts' AND date >= DATE'2026-06-01' AND date < DATE'2026-06-20'"
+    ).count()
