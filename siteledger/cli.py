@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs.
 
-    python -m siteledger.cli click-reports  --tables DIR --out DIR --as-of 2026-06-20 --run-time 2026-06-20T09:00
+    python -m siteledger.cli click-reports  --tables DIR --out DIR --as-of 2026-06-20 --run-time 2026-06-20T09:00 [--landed-clicks DIR]
     python -m siteledger.cli page-listings  --tables DIR --out DIR --as-of 2026-06-20 --run-time 2026-06-20T09:00
     python -m siteledger.cli change-impact  --tables DIR --out DIR --run-time 2026-06-20T09:00 --initial-watermark 2026-06-01T00:00
     python -m siteledger.cli flatten-quotes --tables DIR --out DIR --run-time 2026-06-20T09:00
@@ -19,6 +19,7 @@ import json
 
 from siteledger.plans import jobs, schemas
 from siteledger.session import build_session
+from siteledger.sources.click_lake import read_clicks
 from siteledger.sources.csv_snapshot import read_csv_snapshot
 from siteledger.sources.tables import SCHEMAS, Tables
 
@@ -31,6 +32,7 @@ def _args(argv=None) -> argparse.Namespace:
     p.add_argument("--as-of", type=dt.date.fromisoformat)
     p.add_argument("--run-time", type=dt.datetime.fromisoformat, required=True)
     p.add_argument("--initial-watermark", type=dt.datetime.fromisoformat)
+    p.add_argument("--landed-clicks", help="date-partitioned click table to read instead of click_log")
     p.add_argument("--master")
     return p.parse_args(argv)
 
@@ -41,8 +43,16 @@ def main(argv=None) -> None:
     t = Tables(spark, a.tables)
     out = a.out.rstrip("/")
     if a.job == "click-reports":
+        clicks = read_clicks(spark, a.landed_clicks) if a.landed_clicks else t.click_log
         result = jobs.click_report_job(
-            spark, t.click_log, t.report_specs, a.as_of, a.run_time, f"{out}/click_reports", f"{out}/all_providers"
+            spark,
+            clicks,
+            t.report_specs,
+            a.as_of,
+            a.run_time,
+            f"{out}/click_reports",
+            f"{out}/all_providers",
+            clicks_unique=bool(a.landed_clicks),
         )
     elif a.job == "page-listings":
         tables = {name: getattr(t, name) for name in SCHEMAS if name.startswith("cms_") or name == "product_master"}

@@ -256,15 +256,16 @@ def month_to_date_report(clicks: DataFrame, specs: DataFrame, as_of: dt.date) ->
     return provider_click_report(clicks, specs, start, as_of, period_label(start))
 
 
-def all_provider_report(clicks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def all_provider_report(clicks: DataFrame, start: dt.date, end: dt.date, clicks_unique: bool = False) -> DataFrame:
     """Clicks per type and provider for ``[start, end)``, ranked within type.
 
     ``rank_in_type`` orders by clicks descending, then provider ascending with
     NULL last, so ranks are unique. The window runs over the aggregate, whose
-    size is bounded by types times providers.
+    size is bounded by types times providers. ``clicks_unique`` skips the
+    de-duplication for a click table that holds no copies (a landed table).
     """
     period = period_filter(clicks, start, end).select("click_id", "product_type", "provider_name")
-    counts = provider_clicks(unique_clicks(period))
+    counts = provider_clicks(period if clicks_unique else unique_clicks(period))
     return rank_by_clicks(counts, "rank_in_type")
 
 

@@ -99,12 +99,15 @@ def click_report_job(
     run_time: dt.datetime,
     table_path: str,
     all_provider_path: str | None = None,
+    clicks_unique: bool = False,
 ) -> DataFrame:
     """Rebuild the provider click reports due on ``as_of``; returns the manifest.
 
     One scan of the click log covers both periods; each ``(report_id,
     period)`` partition is replaced, and a report without clicks leaves an
-    empty partition with a zero-count manifest entry.
+    empty partition with a zero-count manifest entry. With
+    ``clicks_unique`` (a landed click table, see ``sources.click_lake``) the
+    de-duplicating shuffle is skipped.
     """
     validate_specs(specs)
     current, prior = _labels(as_of)
@@ -115,14 +118,16 @@ def click_report_job(
     periods = month_rollover(specs, manifest, as_of).checkpoint()
     labels = {r["period"] for r in periods.select("period").distinct().collect()}
     start = prior_start if prior in labels else mtd_start
-    tagged = unique_clicks(configured_clicks(period_filter(clicks, start, as_of), specs).select(*CLICK_COLUMNS))
+    tagged = configured_clicks(period_filter(clicks, start, as_of), specs).select(*CLICK_COLUMNS)
+    if not clicks_unique:
+        tagged = unique_clicks(tagged)
     tagged = tagged.withColumn(
         "period", F.when(F.col("date") >= F.lit(mtd_start), F.lit(current)).otherwise(F.lit(prior))
     )
     cells = report_cells(tagged, specs.join(periods, "report_id"))
     overwrite_partitions(cells, table_path, REPORT_KEYS, periods, run_time)
     if all_provider_path is not None:
-        ranked = all_provider_report(clicks, mtd_start, as_of).withColumn("period", F.lit(current))
+        ranked = all_provider_report(clicks, mtd_start, as_of, clicks_unique).withColumn("period", F.lit(current))
         overwrite_partitions(
             ranked.select(*schemas.ALL_PROVIDER.fieldNames()),
             all_provider_path,
