@@ -32,6 +32,7 @@ def _args(argv=None) -> argparse.Namespace:
     p.add_argument("--as-of", type=dt.date.fromisoformat)
     p.add_argument("--run-time", type=dt.datetime.fromisoformat, required=True)
     p.add_argument("--initial-watermark", type=dt.datetime.fromisoformat)
+    p.add_argument("--lookback-days", type=int, help="change job: also report late changes this many days back")
     p.add_argument("--landed-clicks", help="date-partitioned click table to read instead of click_log")
     p.add_argument("--master")
     return p.parse_args(argv)
@@ -62,6 +63,7 @@ def main(argv=None) -> None:
         result = jobs.change_impact_job(
             spark, t.field_changes, t.product_master, snapshot, a.run_time,
             f"{out}/worklist", f"{out}/details", a.initial_watermark,
+            dt.timedelta(days=a.lookback_days) if a.lookback_days else None,
         )
     else:
         result = jobs.quote_flatten_job(spark, t.quote_responses, a.run_time, f"{out}/quotes").groupBy("shape").count()

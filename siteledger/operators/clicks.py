@@ -90,15 +90,20 @@ def daily_product_metrics(clicks: DataFrame) -> DataFrame:
     ).agg(*_metrics(spend_null_as_zero=False))
 
 
-def fill_missing(metrics: DataFrame) -> DataFrame:
+def fill_missing(metrics: DataFrame, text_value: str | None = None) -> DataFrame:
     """Daily metrics with NULL ``apps`` as 0 and NULL ``spend`` as 0.00.
 
-    Text columns keep their NULLs: a missing provider or product is a group,
-    not the text ``'0'``.
+    Text columns keep their NULLs (a missing provider or product is a group
+    of its own) unless ``text_value`` is given, for spreadsheets that show
+    missing text as, say, ``'0'``.
     """
-    return metrics.withColumn("apps", F.coalesce("apps", F.lit(0).cast("bigint"))).withColumn(
+    filled = metrics.withColumn("apps", F.coalesce("apps", F.lit(0).cast("bigint"))).withColumn(
         "spend", F.coalesce("spend", F.lit(0).cast("decimal(28,2)"))
     )
+    if text_value is not None:
+        text_cols = [f.name for f in filled.schema.fields if f.dataType.typeName() == "string"]
+        filled = filled.fillna(text_value, subset=text_cols)
+    return filled
 
 
 def provider_clicks(clicks: DataFrame) -> DataFrame:

@@ -76,14 +76,24 @@ def enriched_changes(changes: DataFrame, catalog: DataFrame, watermark: dt.datet
     return enrich_changes(committed_changes(changes, watermark), catalog)
 
 
-def worklist_rows(enriched: DataFrame, listings: DataFrame) -> DataFrame:
+def worklist_rows(enriched: DataFrame, listings: DataFrame, type_aliases: dict[str, str] | None = None) -> DataFrame:
     """Fresh listings of changed products, authors merged, ``product_id`` kept.
 
     Fresh pages are filtered before the join so stale listings never reach
-    the shuffle.
+    the shuffle. Listing types match change types exactly; ``type_aliases``
+    (listing type to catalog type, such as ``{"CarLoan": "PersonalLoan"}``)
+    lets a listing of an alias type match changes logged under the type
+    whose table it shares. The listing keeps its own type.
     """
     fresh = listings.where(F.col("recency") == settings.FRESH_SCORE).select(*LISTING_COLUMNS)
-    hits = impact_by_id(fresh, changed_fields(enriched))
+    fields = changed_fields(enriched)
+    if not type_aliases:
+        return merge_authors(impact_by_id(fresh, fields))
+    from siteledger.functions._cols import lookup
+
+    keyed = fresh.withColumn("_match_type", F.coalesce(lookup(type_aliases, "product_type"), F.col("product_type")))
+    f = fields.select(F.col("product_type").alias("_match_type"), "product_id", "changed_fields")
+    hits = keyed.join(f, ["_match_type", "product_id"]).select(*LISTING_COLUMNS, "changed_fields")
     return merge_authors(hits)
 
 
@@ -119,6 +129,32 @@ def worklist_layout(rows: DataFrame, run_time: dt.datetime, gts_live: str = sett
     )
 
 
+def _detail_columns(run_time: dt.datetime | None, host: str) -> list[tuple[str, F.Column]]:
+    """Each details-layout column with its expression over enriched changes."""
+    return [
+        ("updated_at", F.to_date("updated_at")),
+        ("product_type", F.col("product_type")),
+        ("provider", F.col("provider")),
+        ("product_name", F.col("product_name")),
+        ("changes", F.col("field_name")),
+        ("new_value", scrub_value("field_value")),
+        ("previous_value", scrub_value("previous_field_value")),
+        ("scheduled_at", F.col("scheduled_at")),
+        ("added_to_admin", F.col("updated_at")),
+        ("run_timestamp", zoneless(run_time) if run_time else F.lit(None).cast("timestamp_ntz")),
+        ("provider_id", F.col("provider_id")),
+        ("product_group_id", F.col("product_group_id")),
+        ("product_group_name", F.col("product_group_name")),
+        ("product_id", F.col("product_id")),
+        ("product_page_link", product_url("product_type", "provider", host)),
+    ]
+
+
+def detail_projection(enriched: DataFrame, run_time: dt.datetime, host: str = settings.PRODUCT_HOST) -> DataFrame:
+    """Enriched changes in the details layout, one row per change."""
+    return enriched.select(*[expr.alias(name) for name, expr in _detail_columns(run_time, host)])
+
+
 def detail_rows(
     enriched: DataFrame,
     worklist_keys: DataFrame,
@@ -132,23 +168,25 @@ def detail_rows(
     """
     keys = worklist_keys.select(*PRODUCT_KEY).distinct()
     kept = enriched.join(keys, PRODUCT_KEY, "left_semi")
-    return kept.select(
-        F.to_date("updated_at").alias("updated_at"),
-        "product_type",
-        "provider",
-        "product_name",
-        F.col("field_name").alias("changes"),
-        scrub_value("field_value").alias("new_value"),
-        scrub_value("previous_field_value").alias("previous_value"),
-        "scheduled_at",
-        F.col("updated_at").alias("added_to_admin"),
-        zoneless(run_time).alias("run_timestamp"),
-        "provider_id",
-        "product_group_id",
-        "product_group_name",
-        "product_id",
-        product_url("product_type", "provider", host).alias("product_page_link"),
-    ).distinct()
+    return detail_projection(kept, run_time, host).distinct()
+
+
+def unreported(
+    enriched: DataFrame,
+    written: DataFrame,
+    host: str = settings.PRODUCT_HOST,
+) -> DataFrame:
+    """Enriched changes whose detail row is not among ``written`` detail rows.
+
+    Rows are compared on every detail column but the run time, NULL equal to
+    NULL. Used with a look-back window, this reports changes that arrived
+    after an earlier run had passed their time, without repeating the rest.
+    """
+    compared = [(n, e) for n, e in _detail_columns(None, host) if n != "run_timestamp"]
+    mine = enriched.select("*", *[e.alias(f"_d_{n}") for n, e in compared])
+    seen = written.select(*[n for n, _ in compared])
+    cond = [mine[f"_d_{n}"].eqNullSafe(seen[n]) for n, _ in compared]
+    return mine.join(seen, cond, "left_anti").select(*enriched.columns)
 
 
 def change_details(

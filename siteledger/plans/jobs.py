@@ -31,6 +31,7 @@ from siteledger.plans.change_impact import (
     detail_rows,
     enriched_changes,
     run_summary,
+    unreported,
     worklist_layout,
     worklist_rows,
 )
@@ -181,20 +182,33 @@ def change_impact_job(
     worklist_path: str,
     details_path: str,
     initial_watermark: dt.datetime,
+    lookback: dt.timedelta | None = None,
 ) -> DataFrame:
     """Append the worklist and details for changes since the last run.
 
     The watermark is read from the details table before anything is written;
     both outputs go to the batch named after it, worklist first, details
     last. A run stopped between the writes restarts from the same watermark
-    and replaces its own worklist batch. Returns the run summary.
+    and replaces its own worklist batch. Changes at or before the watermark
+    are not seen unless ``lookback`` is given: then changes after
+    ``watermark - lookback`` are read and those already written (in earlier
+    batches) are dropped, so late arrivals are reported once. Returns the
+    run summary.
     """
     watermark = watermark_value(spark, details_path, initial_watermark)
     batch = batch_id_for(watermark)
     shared_folder(spark)
-    rows = worklist_rows(enriched_changes(changes, catalog, watermark), listings).checkpoint()
+    since = watermark - lookback if lookback else watermark
+    enriched = enriched_changes(changes, catalog, since)
+    if lookback:
+        written = read_batches(spark, details_path, schemas.DETAILS).where(
+            (F.col("updated_at") >= F.lit(since.date())) & (F.col("batch_id") != batch)
+        )
+        enriched = unreported(enriched, written)
+    enriched = enriched.checkpoint()
+    rows = worklist_rows(enriched, listings).checkpoint()
     append_batch(worklist_layout(rows, run_time), worklist_path, batch)
-    details = detail_rows(enriched_changes(changes, catalog, watermark), rows.select(*PRODUCT_KEY), run_time)
+    details = detail_rows(enriched, rows.select(*PRODUCT_KEY), run_time)
     append_batch(details, details_path, batch, partition_cols=DETAIL_PARTITIONS)
     worklist_out = read_batches(spark, worklist_path, schemas.WORKLIST).where(F.col("batch_id") == batch)
     details_out = read_batches(spark, details_path, schemas.DETAILS).where(F.col("batch_id") == batch)
