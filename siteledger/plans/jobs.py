@@ -53,7 +53,7 @@ from siteledger.plans.quotes import (
     records_at_path,
 )
 from siteledger.session import shared_folder
-from siteledger.sources.csv_snapshot import write_csv_snapshot
+from siteledger.sources.csv_snapshot import snapshot_frame, write_csv_snapshot, write_snapshot_frame
 from siteledger.sources.report_store import (
     append_batch,
     overwrite_partitions,
@@ -168,8 +168,11 @@ def page_listings_job(
     expected = listed_types(tables["product_master"])
     overwrite_partitions(listings, listings_path, ["product_type"], expected, run_time)
     published = read_partitions(spark, listings_path, schemas.LISTINGS)
-    write_csv_snapshot(published, f"{snapshot_dir}/latest", with_index=True)
-    write_csv_snapshot(published, f"{snapshot_dir}/{file_stamp(run_time)}", with_index=True)
+    # Index once, write twice: the latest snapshot and the stamped copy hold
+    # the same rows with the same row numbers.
+    frame = snapshot_frame(published, with_index=True).checkpoint()
+    write_snapshot_frame(frame, f"{snapshot_dir}/latest")
+    write_snapshot_frame(frame, f"{snapshot_dir}/{file_stamp(run_time)}")
     return read_manifest(spark, listings_path, schemas.LISTINGS, ["product_type"])
 
 
