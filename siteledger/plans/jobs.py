@@ -42,7 +42,7 @@ from siteledger.plans.click_reports import (
     report_cells,
     validate_specs,
 )
-from siteledger.plans.listings import listed_types, page_listings
+from siteledger.plans.listings import listed_types, listing_order, page_listings
 from siteledger.plans.quotes import (
     envelope_benefits,
     explode_records,
@@ -170,7 +170,7 @@ def page_listings_job(
     published = read_partitions(spark, listings_path, schemas.LISTINGS)
     # Index once, write twice: the latest snapshot and the stamped copy hold
     # the same rows with the same row numbers.
-    frame = snapshot_frame(published, with_index=True).checkpoint()
+    frame = snapshot_frame(published, with_index=True, order_by=listing_order()).checkpoint()
     write_snapshot_frame(frame, f"{snapshot_dir}/latest")
     write_snapshot_frame(frame, f"{snapshot_dir}/{file_stamp(run_time)}")
     return read_manifest(spark, listings_path, schemas.LISTINGS, ["product_type"])

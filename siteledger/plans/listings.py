@@ -21,7 +21,7 @@ from siteledger import settings
 from siteledger.functions.dates import recency_score
 from siteledger.functions.urls import page_link
 from siteledger.operators.cms import eav_sibling_match, polymorphic_lookup
-from siteledger.operators.ordering import asc, position_within
+from siteledger.operators.ordering import asc, desc, position_within
 
 LISTING_COLUMNS = (
     "product_id",
@@ -148,6 +148,26 @@ def listings_with_traffic(listings: DataFrame, views: DataFrame, host: str = set
     return joined.withColumn("pageviews_7_days", F.coalesce("pageviews_7_days", F.lit(0).cast("bigint")))
 
 
+#: Report order of listings within a recency score, NULLs last.
+LISTING_ORDER_COLUMNS = (
+    "provider",
+    "product_name",
+    "page_link",
+    "product_type",
+    "product_id",
+    "page_author",
+    "last_updater",
+    "template",
+    "page_last_updated",
+)
+
+
+def listing_order():
+    """Full report order of listings: fresh pages first, then
+    :data:`LISTING_ORDER_COLUMNS`."""
+    return [desc("recency")] + [asc(c) for c in LISTING_ORDER_COLUMNS]
+
+
 def sort_listings(listings: DataFrame) -> DataFrame:
     """Listings with ``pos``, their order within each recency score.
 
@@ -155,21 +175,7 @@ def sort_listings(listings: DataFrame) -> DataFrame:
     editor, template and last update, NULLs last. Rows are distinct, so the
     positions are fixed.
     """
-    order = [
-        asc(c)
-        for c in (
-            "provider",
-            "product_name",
-            "page_link",
-            "product_type",
-            "product_id",
-            "page_author",
-            "last_updater",
-            "template",
-            "page_last_updated",
-        )
-    ]
-    return position_within(listings, ["recency"], order)
+    return position_within(listings, ["recency"], [asc(c) for c in LISTING_ORDER_COLUMNS])
 
 
 def page_freshness_summary(listings: DataFrame) -> DataFrame:
