@@ -36,7 +36,7 @@ def parsed(text) -> Column:
     the character that closes that value, which rejects trailing junk.
     """
     raw = text if isinstance(text, Column) else F.col(text)
-    body = F.trim(F.regexp_replace(raw, r"^\s+|\s+$", ""))
+    body = F.regexp_replace(raw, r"^\s+|\s+$", "")
     first, last = F.substring(body, 1, 1), F.substring(body, -1, 1)
     closes = F.lit(False)
     for opener, closer in _CLOSERS.items():
