@@ -45,7 +45,11 @@ def land_clicks(delivery: DataFrame, table_path: str) -> None:
     touched = new.select(PARTITION).distinct()
     current = read_clicks(spark, table_path)
     kept = current.join(touched, current[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
-    merged = kept.unionByName(new).distinct().checkpoint()
+    # Range partitions on (date, click_id) give each write task a contiguous
+    # run of days, so a day is written as a few files, and a very large day
+    # is still split across tasks by click id.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = kept.unionByName(new).distinct().repartitionByRange(n, PARTITION, "click_id").checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
