@@ -173,17 +173,24 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
         .withColumnRenamed("spec_period", "period")
     )
 
+    # A product-level type gets its subtotal column only with more than one
+    # product. The product count comes from dense ranks and a range frame
+    # over the type's number, all within the report's window partition, so
+    # the cost stays linear in the report's cells.
     by_report = Window.partitionBy("report_id", "period")
     is_product_col = (F.col("level") == "product") & (F.col("s2") == 0)
-    product_cols = F.collect_set(F.when(is_product_col, F.struct("spec_type", "col_product"))).over(by_report)
     is_subtotal = (F.col("level") == "product") & (F.col("s2") == 1)
-    kept = (
-        sums.withColumn("_product_cols", product_cols)
-        .withColumn(
-            "n_products",
-            F.size(F.filter("_product_cols", lambda c: c["spec_type"] == F.col("spec_type"))),
-        )
-        .where(~is_subtotal | (F.col("n_products") > 1))
+    type_no = F.dense_rank().over(by_report.orderBy("spec_type"))
+    product_rank = F.dense_rank().over(by_report.orderBy("spec_type", F.col("_is_product").desc(), "col_product"))
+    same_type = by_report.orderBy("_type_no").rangeBetween(0, 0)
+    ranked = (
+        sums.withColumn("_is_product", is_product_col)
+        .withColumn("_type_no", type_no)
+        .withColumn("_product_rank", F.when(F.col("_is_product"), product_rank))
+    )
+    n_products = F.max("_product_rank").over(same_type) - F.min("_product_rank").over(same_type) + 1
+    kept = ranked.withColumn("n_products", n_products).where(
+        ~is_subtotal | (F.coalesce(F.col("n_products"), F.lit(0)) > 1)
     )
     cells = kept.select(
         "report_id", "period", "spec_provider", "spec_type", "col_type", "col_product", "s2", "s3", "date",
