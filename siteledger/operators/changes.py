@@ -74,14 +74,18 @@ def changed_fields(enriched: DataFrame) -> DataFrame:
     """Per changed product, its field names joined with ``', '`` in time order.
 
     Ordered by day of the change, then field name, then change time. A field
-    changed twice (or saved twice) appears twice. A product edited very often
-    would put all its changes in one group, so the names are first joined
-    per product and day (many groups, each sorted on its own) and the day
-    chunks, one per day of the run window, are then joined in day order.
+    changed twice (or saved twice) appears twice. Entries of one product, day
+    and field all read the same, so that level is a plain count (combined
+    map-side, whatever one product's share of the changes); the levels above
+    it order at most one chunk per field, then one per day.
     """
-    entry = F.struct(F.col("field_name").alias("f"), F.col("updated_at").alias("t"))
-    per_day = enriched.groupBy(*PRODUCT_KEY, F.to_date("updated_at").alias("d")).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["f"]), ", ").alias("chunk")
+    day = F.to_date("updated_at").alias("d")
+    per_field = enriched.groupBy(*PRODUCT_KEY, day, "field_name").agg(F.count(F.lit(1)).alias("n"))
+    per_field = per_field.withColumn("chunk", F.array_join(F.array_repeat("field_name", F.col("n").cast("int")), ", "))
+    per_day = per_field.groupBy(*PRODUCT_KEY, "d").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("field_name", "chunk"))), lambda c: c["chunk"]), ", "
+        ).alias("chunk")
     )
     chunks = F.transform(F.array_sort(F.collect_list(F.struct("d", "chunk"))), lambda c: c["chunk"])
     return per_day.groupBy(*PRODUCT_KEY).agg(F.array_join(chunks, ", ").alias("changed_fields"))
