@@ -23,6 +23,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Let Spark remove checkpoint files of DataFrames no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
