@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siteledger import settings
 from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.plans import schemas
 from siteledger.plans.change_impact import (
@@ -28,6 +29,7 @@ from siteledger.plans.change_impact import (
     worklist_layout,
     worklist_rows,
 )
+from siteledger.session import shared_folder
 from siteledger.sources.report_store import append_batch, read_batches
 from siteledger.sources.tables import SCHEMAS
 
@@ -83,7 +85,14 @@ def start_change_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the change stream; ``available_now`` processes what is there and stops."""
+    """Start the change stream; ``available_now`` processes what is there and stops.
+
+    The fresh listings' product keys and rows are checkpointed once, so
+    micro-batches join against a stored table instead of rebuilding the
+    listings each time.
+    """
+    shared_folder(spark)
+    listings = listings.where(F.col("recency") == settings.FRESH_SCORE).checkpoint()
     stream = change_log_stream(spark, source_dir, file_glob, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
