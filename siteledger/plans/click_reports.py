@@ -310,13 +310,26 @@ def report_column_order(cells: DataFrame) -> DataFrame:
     return cells.select("report_id", "product_type", "product", "metric", "col_pos").distinct()
 
 
-def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
-    """Display grid: days as rows (total last), one column per report column.
+def _header(product_type, product, metric) -> str:
+    return f"{product_type} | {'NULL' if product is None else product} | {metric}"
+
+
+def _header_order(row) -> tuple:
+    product = row["product"]
+    metric_no = settings.METRICS.index(row["metric"]) if row["metric"] in settings.METRICS else len(settings.METRICS)
+    return (row["product_type"] or "", product == settings.TOTAL_LABEL, product is None, product or "", metric_no)
+
 
-    With ``report_id`` the grid of that report gets headers
-    ``'type | product | metric'``; without it every report is stacked with
-    columns named by position and a ``report_id`` column. Only the column
-    keys of the displayed report are collected to the driver.
+def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
+    """Display grid: one row per report day (and total row), one column per
+    ``'type | product | metric'`` header.
+
+    With ``report_id`` only that report is shown, columns in its ``col_pos``
+    order. Without it every report is stacked; columns are the union of the
+    reports' headers (types, products with the subtotal last, metrics), a
+    report's own cells are zero-filled and other reports' columns are NULL.
+    Only the header keys, bounded by the reports' column counts, are
+    collected to the driver.
     """
     from siteledger.session import shared_folder
 
@@ -325,22 +338,21 @@ def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
     # keeps the report from being computed twice.
     cells = cells.checkpoint()
     if report_id is not None:
-        one = cells.where(F.col("report_id") == report_id)
-        heads = (
-            one.select("col_pos", "product_type", "product", "metric").distinct().orderBy("col_pos").collect()
-        )
-        positions = [h["col_pos"] for h in heads]
-        wide = one.groupBy("report_id", "period", "date", "is_total").pivot("col_pos", positions).agg(F.first("value"))
-        renamed = [
-            F.col(str(h["col_pos"])).alias(f"{h['product_type']} | {h['product']} | {h['metric']}") for h in heads
-        ]
-        return wide.select("report_id", "period", "date", "is_total", *renamed).fillna(0)
-    max_pos = cells.agg(F.max("col_pos")).first()[0] or 0
-    positions = list(range(1, max_pos + 1))
-    wide = cells.groupBy("report_id", "period", "date", "is_total").pivot("col_pos", positions).agg(F.first("value"))
-    return wide.select(
-        "report_id", "period", "date", "is_total", *[F.col(str(p)).alias(f"col_{p}") for p in positions]
+        cells = cells.where(F.col("report_id") == report_id)
+        heads = cells.select("col_pos", "product_type", "product", "metric").distinct().orderBy("col_pos").collect()
+    else:
+        heads = sorted(cells.select("product_type", "product", "metric").distinct().collect(), key=_header_order)
+    names = [_header(h["product_type"], h["product"], h["metric"]) for h in heads]
+    header = F.concat_ws(
+        " | ", F.col("product_type"), F.coalesce(F.col("product"), F.lit("NULL")), F.col("metric")
+    )
+    wide = (
+        cells.withColumn("_header", header)
+        .groupBy("report_id", "period", "date", "is_total")
+        .pivot("_header", names)
+        .agg(F.first("value"))
     )
+    return wide.select("report_id", "period", "date", "is_total", *[F.col(f"`{n}`") for n in names])
 
 
 __all__ = [

@@ -141,7 +141,7 @@ def run_report_column_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Display grid of every provider report, columns by position."""
+    """Display grid of every provider report, one column per type, product and metric."""
     return reports.pivot_metrics(run_provider_click_report(spark, tables_dir))
 
 

@@ -17,13 +17,18 @@ from tests.conftest import tables_dir
 
 def test_pivot_holds_every_cell_once(spark):
     cells = run_provider_click_report(spark, tables_dir("sf0.01")).collect()
-    wide = pivot_metrics(spark.createDataFrame(cells, run_provider_click_report(spark, tables_dir("sf0.01")).schema)).collect()
-    expected = {(c["report_id"], c["date"], c["is_total"], c["col_pos"]): c["value"] for c in cells}
+    schema = run_provider_click_report(spark, tables_dir("sf0.01")).schema
+    wide = pivot_metrics(spark.createDataFrame(cells, schema)).collect()
+    header = {}
+    for c in cells:
+        product = "NULL" if c["product"] is None else c["product"]
+        header[(c["report_id"], c["col_pos"])] = f"{c['product_type']} | {product} | {c['metric']}"
+    expected = {(c["report_id"], c["date"], c["is_total"], header[(c["report_id"], c["col_pos"])]): c["value"] for c in cells}
     got = {}
     for row in wide:
         for name, value in row.asDict().items():
-            if name.startswith("col_") and value is not None:
-                got[(row["report_id"], row["date"], row["is_total"], int(name[4:]))] = value
+            if " | " in name and value is not None:
+                got[(row["report_id"], row["date"], row["is_total"], name)] = value
     assert got == expected
 
 
