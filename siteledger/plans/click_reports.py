@@ -276,6 +276,23 @@ def all_provider_report(clicks: DataFrame, start: dt.date, end: dt.date, clicks_
     return rank_by_clicks(counts, "rank_in_type")
 
 
+def provider_conversion(clicks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Clicks, applications and applications per click for each product type
+    and provider over ``[start, end)``; NULL type or provider is a group.
+
+    ``conversion`` is ``apps / clicks`` rounded to four places (missing
+    ``converted`` counts as no application).
+    """
+    period = unique_clicks(period_filter(clicks, start, end).select("click_id", "product_type", "provider_name", "converted"))
+    counts = period.groupBy("product_type", F.col("provider_name").alias("provider")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.coalesce(F.sum("converted"), F.lit(0)).cast("bigint").alias("apps"),
+    )
+    return counts.withColumn(
+        "conversion", F.round(F.col("apps").cast("decimal(20,4)") / F.col("clicks"), 4).cast("decimal(10,4)")
+    )
+
+
 def rank_by_clicks(counts: DataFrame, name: str = "pos") -> DataFrame:
     """Number providers within each product type by clicks, most first."""
     w = Window.partitionBy("product_type").orderBy(F.col("clicks").desc(), F.col("provider").asc_nulls_last())
@@ -364,6 +381,7 @@ __all__ = [
     "month_to_date_report",
     "period_label",
     "pivot_metrics",
+    "provider_conversion",
     "provider_click_report",
     "rank_by_clicks",
     "regex_buckets",

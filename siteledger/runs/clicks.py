@@ -153,3 +153,8 @@ def run_regex_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_late_clicks_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that landed after their click day, per source and day."""
     return ops.late_clicks_by_day(read_table(spark, tables_dir, "click_log"))
+
+
+def run_provider_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-date clicks, applications and conversion per type and provider."""
+    return reports.provider_conversion(read_table(spark, tables_dir, "click_log"), MTD_START, AS_OF)
