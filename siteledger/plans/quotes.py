@@ -46,7 +46,12 @@ def parsed(text) -> Column:
 
 
 def parse_responses(responses: DataFrame, text_col: str = "third_party_response") -> DataFrame:
-    """Responses with ``doc`` (VARIANT) and ``valid`` (parsed completely)."""
+    """Responses with ``doc`` (VARIANT) and ``valid`` (parsed completely).
+
+    Partner JSON may repeat a key; the session is set to accept that (the
+    last value wins) so such documents are not reported as malformed.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = parsed(text_col)
     return responses.withColumn("doc", doc).withColumn("valid", F.col("doc").isNotNull())
 

@@ -57,3 +57,10 @@ def test_flatten_struct_dotted_leaves(spark):
     assert "error.code" in flat.columns and "quotes" in flat.columns
     row = {r["id"]: r for r in flat.collect()}
     assert row[12]["error.code"] == 500 and row[1]["error.code"] is None
+
+
+def test_repeated_keys_are_valid_without_session_setting(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    df = spark.createDataFrame([(1, "u", '{"a": 1, "a": 2}')], SCHEMA)
+    row = parse_json_column(df).first()
+    assert row["valid"] is True and row["top_keys"] == ["a"]
