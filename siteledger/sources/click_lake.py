@@ -10,7 +10,6 @@ table with a date filter and Spark prunes every other day's partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteledger.session import shared_folder
 from siteledger.sources.tables import SCHEMAS
