@@ -203,6 +203,28 @@ def change_details(
     return detail_rows(enriched, fresh_keys, run_time, host)
 
 
+def stale_listing_changes(enriched: DataFrame, listings: DataFrame) -> DataFrame:
+    """Changed products whose listings sit only on stale pages.
+
+    The worklist covers fresh pages only; these products changed too, but
+    every page listing them is stale, so editors may want to refresh those
+    pages. One row per product with its changed fields and the number of
+    distinct stale pages listing it.
+    """
+    listed = listings.where(F.col("product_id").isNotNull()).groupBy(*PRODUCT_KEY).agg(
+        F.count_distinct("page_link").alias("stale_pages"),
+        F.max((F.col("recency") == settings.FRESH_SCORE).cast("int")).alias("_any_fresh"),
+    )
+    stale_only = listed.where(F.col("_any_fresh") == 0).drop("_any_fresh")
+    names = enriched.select(*PRODUCT_KEY, "provider", "product_name").distinct()
+    return (
+        changed_fields(enriched)
+        .join(stale_only, PRODUCT_KEY)
+        .join(names, PRODUCT_KEY)
+        .select("product_type", "product_id", "provider", "product_name", "changed_fields", "stale_pages")
+    )
+
+
 def run_summary(worklist: DataFrame, details: DataFrame, run_time: dt.datetime) -> DataFrame:
     """One row: worklist rows (repeats counted), detail rows, notify flag."""
     counted = worklist.select(F.lit(1).alias("_w"), F.lit(0).alias("_d")).unionByName(

@@ -176,3 +176,8 @@ def run_local_run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "quote_responses")
     return q.select("id", dates.local_run_stamp("received_at", LOCAL_ZONE).alias("stamp"))
 
+
+
+def run_stale_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed products listed only on stale pages, which the worklist leaves out."""
+    return plan.stale_listing_changes(_enriched(spark, tables_dir), listings_at(spark, tables_dir))
