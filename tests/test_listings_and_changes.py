@@ -136,3 +136,17 @@ def test_one_change_three_fresh_pages_one_detail_row(spark):
     from siteledger.plans.change_impact import enriched_changes
 
     assert details_in_worklist(enriched_changes(changes, catalog, FRESH), enriched_keys).count() == 1
+
+
+def test_alias_types_match_only_with_the_alias_map(spark):
+    from siteledger.plans.change_impact import enriched_changes, worklist_rows
+
+    catalog = spark.createDataFrame([("PersonalLoan", 20, "Car Loan Plus", 1, "Acme Bank", 5, "Car")], SCHEMAS["product_master"])
+    changes = spark.createDataFrame([change(1, "PersonalLoan", 20, "rate", FRESH + dt.timedelta(days=1))], CHANGE_SCHEMA)
+    listings = spark.createDataFrame(
+        [(20, "Acme Bank", "Car Loan Plus", FRESH, 3, "/car", None, "unknown", None, "CarLoan")], LISTING_SCHEMA
+    )
+    enriched = enriched_changes(changes, catalog, FRESH)
+    assert worklist_rows(enriched, listings).count() == 0
+    rows = worklist_rows(enriched, listings, {"CarLoan": "PersonalLoan"}).collect()
+    assert [(r["product_type"], r["changed_fields"]) for r in rows] == [("CarLoan", "rate")]
