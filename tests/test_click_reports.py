@@ -102,3 +102,14 @@ def test_regex_spec_without_pattern_is_rejected(spark):
     specs = spark.createDataFrame([("r", "Acme", "HomeLoan", ["Clicks"], "regex", None, None, None)], SPEC_SCHEMA)
     with pytest.raises(SpecError):
         validate_specs(specs)
+
+
+def test_fill_missing_leaves_text_null_unless_asked(spark):
+    from siteledger.operators.clicks import fill_missing
+
+    schema = "provider string, date date, product_type string, product string, clicks long, apps long, spend decimal(28,2)"
+    df = spark.createDataFrame([(None, D1, "HomeLoan", None, 3, None, None)], schema)
+    row = fill_missing(df).first()
+    assert (row["provider"], row["product"], row["apps"], row["spend"]) == (None, None, 0, Decimal("0.00"))
+    row = fill_missing(df, text_value="0").first()
+    assert (row["provider"], row["product"], row["product_type"]) == ("0", "0", "HomeLoan")
