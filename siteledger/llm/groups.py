@@ -41,18 +41,28 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         tree = larger.join(least, "u").select("v", "m").union(least).toDF("u", "v").where("u != v").distinct()
 
 
-def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def link_buckets(
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similar: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """(links, groups) of ``members`` (``bucket``, ``node``).
 
-    ``similar`` gets pairs (``a``, ``b``) and returns those that are alike.
-    Links are the pairs found alike, groups are as in :func:`connected_groups`.
+    ``fetch`` gets the nodes that share a bucket and returns each with its
+    ``content``; ``similar`` gets pairs (``a``, ``b``) with their contents
+    (``ca``, ``cb``) and returns those that are alike. Links are the pairs
+    found alike, groups are as in :func:`connected_groups`.
     """
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
     # Most buckets hold one item and go no further.
     leaders = leaders.where("leader < _last").select("bucket", "leader")
     shared = stored(members.join(leaders, "bucket").distinct(), "buckets")
+    contents = stored(fetch(shared.select("node").distinct()), "contents")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(contents.toDF("a", "ca"), "a").join(contents.toDF("b", "cb"), "b")
+        return stored(similar(both).select("a", "b"), "links")
+
     pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(similar(pairs), "links")
+    links = alike(pairs)
     groups = stored(connected_groups(links), "groups")
 
     def grouped(column: str, name: str) -> DataFrame:
@@ -63,8 +73,8 @@ def link_buckets(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
     outside = named.where("g != lg").select("bucket", F.col("node").alias("a"), F.col("g").alias("ga"))
     rest = named.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("g").alias("gb"))
     pairs = outside.join(rest, "bucket").where("ga != gb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(similar(pairs.distinct()), "links")
-    if more.isEmpty():
+    pairs = stored(pairs.distinct(), "pairs")
+    if pairs.isEmpty() or (more := alike(pairs)).isEmpty():
         return links, groups
     links = links.union(more)
     return links, stored(connected_groups(links), "groups")
