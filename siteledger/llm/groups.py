@@ -54,8 +54,8 @@ def link_buckets(
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
     # Most buckets hold one item and go no further.
     leaders = leaders.where("leader < _last").select("bucket", "leader")
-    shared = stored(members.join(leaders, "bucket").distinct(), "buckets")
-    contents = stored(fetch(shared.select("node").distinct()), "contents")
+    shared = stored(members.join(leaders, "bucket").distinct(), "buckets", large=True)
+    contents = stored(fetch(shared.select("node").distinct()), "contents", large=True)
 
     def alike(pairs: DataFrame) -> DataFrame:
         both = pairs.join(contents.toDF("a", "ca"), "a").join(contents.toDF("b", "cb"), "b")

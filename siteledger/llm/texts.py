@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -71,11 +72,18 @@ def map_texts(
     return source.mapInArrow(run, ", ".join(ddl))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, large: bool = False) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Unlike a checkpoint the copy is compressed and read column by column.
+    The shuffle files behind it are not needed again; Spark deletes them once
+    the planning process has collected its garbage. After a ``large`` step that
+    is asked for, as several of them would otherwise fill the disks together.
     """
-    path = new_work_folder(df.sparkSession, label)
+    spark = df.sparkSession
+    path = new_work_folder(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if large:
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
