@@ -98,19 +98,25 @@ def recency_score(
     return F.when(fresh, F.lit(settings.FRESH_SCORE)).otherwise(F.lit(settings.STALE_SCORE))
 
 
+def _text(ts) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` and any fraction; unlike date formats, a cast never
+    moves a zone-less time through the session's zone."""
+    return as_col(ts).cast("timestamp_ntz").cast("string")
+
+
 def day_text(ts) -> Column:
     """``yyyy-MM-dd`` text of a timestamp."""
-    return F.date_format(as_col(ts), "yyyy-MM-dd")
+    return F.substring(_text(ts), 1, 10)
 
 
 def minute_text(ts) -> Column:
     """``yyyy-MM-dd HH:mm`` text of a timestamp; empty text when NULL."""
-    return F.coalesce(F.date_format(as_col(ts), "yyyy-MM-dd HH:mm"), F.lit(""))
+    return F.coalesce(F.substring(_text(ts), 1, 16), F.lit(""))
 
 
 def second_text(ts) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a timestamp."""
-    return F.date_format(as_col(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(_text(ts), 1, 19)
 
 
 def parse_second_text(text) -> Column:
@@ -125,4 +131,4 @@ def local_run_stamp(instant_utc, zone: str) -> Column:
     the zone is applied by Spark's time-zone rules.
     """
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), as_col(instant_utc))
-    return F.date_format(local, "yyyyMMdd_HHmm")
+    return F.translate(F.substring(_text(local), 1, 16), " -:", "_")

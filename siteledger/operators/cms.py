@@ -121,7 +121,7 @@ def id_from_text(text) -> Column:
     Other text (letters, decimals, empty) and NULL give NULL, never an error.
     """
     trimmed = F.trim(text if isinstance(text, Column) else F.col(text))
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def polymorphic_lookup(refs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -48,9 +48,11 @@ WORKLIST_COLUMNS = (
     "run_time",
 )
 
-#: Details are laid out by change day: a repeated detail row always falls
-#: on the same day, so checks against earlier output read only those days.
-DETAIL_PARTITIONS = ("updated_at",)
+#: Details are sorted by change day inside each batch: a repeated detail row
+#: always falls on the same day, so checks against earlier output skip the rest.
+DETAIL_ORDER = ("updated_at",)
+#: The restart point of the next run, kept in each batch's summary.
+DETAIL_LATEST = ("added_to_admin",)
 
 DETAIL_COLUMNS = (
     "updated_at",
@@ -97,6 +99,26 @@ def worklist_rows(enriched: DataFrame, listings: DataFrame, type_aliases: dict[s
     return merge_authors(hits)
 
 
+def worklist_by_author(enriched: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per page author, the fresh pages to edit and the changed products on them.
+
+    One row per author and page: its distinct changed products, and the
+    author's totals over all pages. A page with several named authors appears
+    under each, a page without any under the NULL author.
+    """
+    fresh = listings.where(F.col("recency") == settings.FRESH_SCORE).select(*LISTING_COLUMNS)
+    hits = impact_by_id(fresh, changed_fields(enriched)).select("page_author", "page_link", *PRODUCT_KEY).distinct()
+    named = hits.where(F.col("page_author").isNotNull()).select("page_link").distinct()
+    nameless = hits.where(F.col("page_author").isNull()).join(named, "page_link", "left_anti")
+    hits = hits.where(F.col("page_author").isNotNull()).unionByName(nameless)
+    product = F.struct(*PRODUCT_KEY)
+    pages = hits.groupBy("page_author", "page_link").agg(F.array_sort(F.collect_set(product)).alias("products"))
+    totals = hits.groupBy(F.col("page_author").alias("_author")).agg(
+        F.count_distinct("page_link").alias("author_pages"), F.count_distinct(product).alias("author_products")
+    )
+    return pages.join(totals, pages["page_author"].eqNullSafe(totals["_author"])).drop("_author")
+
+
 def change_worklist(
     changes: DataFrame,
     catalog: DataFrame,

@@ -354,22 +354,32 @@ def pivot_metrics(cells: DataFrame, report_id: str | None = None) -> DataFrame:
     # The header keys are collected before pivoting; checkpointing first
     # keeps the report from being computed twice.
     cells = cells.checkpoint()
+    # Names differ in ways headers don't show (case, NULL or the text NULL), so
+    # the pivot goes by the exact key.
+    key = F.to_json(F.struct("product_type", "product", "metric"), {"ignoreNullFields": "false"})
+    cells = cells.withColumn("_key", key)
     if report_id is not None:
         cells = cells.where(F.col("report_id") == report_id)
-        heads = cells.select("col_pos", "product_type", "product", "metric").distinct().orderBy("col_pos").collect()
+        heads = cells.groupBy("_key", "product_type", "product", "metric").agg(F.min("col_pos").alias("at")).orderBy("at").collect()
     else:
-        heads = sorted(cells.select("product_type", "product", "metric").distinct().collect(), key=_header_order)
-    names = [_header(h["product_type"], h["product"], h["metric"]) for h in heads]
-    header = F.concat_ws(
-        " | ", F.col("product_type"), F.coalesce(F.col("product"), F.lit("NULL")), F.col("metric")
-    )
-    wide = (
-        cells.withColumn("_header", header)
-        .groupBy("report_id", "period", "date", "is_total")
-        .pivot("_header", names)
-        .agg(F.first("value"))
-    )
-    return wide.select("report_id", "period", "date", "is_total", *[F.col(f"`{n}`") for n in names])
+        heads = sorted(cells.select("_key", "product_type", "product", "metric").distinct().collect(), key=_header_order)
+    days = ["report_id", "period", "date", "is_total"]
+    wide = cells.groupBy(*days).pivot("_key", [h["_key"] for h in heads]).agg(F.first("value"))
+    return wide.toDF(*days, *_distinct_names([_header(h["product_type"], h["product"], h["metric"]) for h in heads]))
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    """``names`` with a count added where one equals an earlier one but for case."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in taken:
+            n += 1
+            unique = f"{name} ({n})"
+        taken.add(unique.lower())
+        out.append(unique)
+    return out
 
 
 __all__ = [

@@ -18,6 +18,7 @@ partition overwrite.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.operators.clicks import period_filter, unique_clicks
 from siteledger.plans import schemas
 from siteledger.plans.change_impact import (
-    DETAIL_PARTITIONS,
+    DETAIL_LATEST,
+    DETAIL_ORDER,
     detail_rows,
     enriched_changes,
     run_summary,
@@ -128,17 +130,43 @@ def click_report_job(
     cells = report_cells(tagged, specs.join(periods, "report_id"))
     overwrite_partitions(cells, table_path, REPORT_KEYS, periods, run_time)
     if all_provider_path is not None:
-        ranked = all_provider_report(clicks, mtd_start, as_of, clicks_unique).withColumn("period", F.lit(current))
-        overwrite_partitions(
-            ranked.select(*schemas.ALL_PROVIDER.fieldNames()),
-            all_provider_path,
-            ["period"],
-            spark.createDataFrame([(current,)], "period string"),
-            run_time,
-        )
+        all_provider_job(spark, clicks, as_of, run_time, all_provider_path, clicks_unique)
     return read_manifest(spark, table_path, schemas.REPORT_CELLS, REPORT_KEYS)
 
 
+def all_provider_job(
+    spark: SparkSession,
+    clicks: DataFrame,
+    as_of: dt.date,
+    run_time: dt.datetime,
+    table_path: str,
+    clicks_unique: bool = False,
+) -> DataFrame:
+    """Rebuild the all-provider report of ``as_of``'s month; returns the manifest.
+
+    The first run of a month (no partition for it yet, not even an empty one)
+    rebuilds the prior month too, so its last day is counted.
+    """
+    current, prior = _labels(as_of)
+    start = as_of.replace(day=1)
+    periods = {current: (start, as_of)}
+    manifest = read_manifest(spark, table_path, schemas.ALL_PROVIDER, ["period"])
+    if manifest.where(F.col("period") == current).isEmpty():
+        periods[prior] = ((start - dt.timedelta(days=1)).replace(day=1), start)
+    reports = [
+        all_provider_report(clicks, since, until, clicks_unique).withColumn("period", F.lit(label))
+        for label, (since, until) in periods.items()
+    ]
+    overwrite_partitions(
+        reduce(DataFrame.unionByName, reports).select(*schemas.ALL_PROVIDER.fieldNames()),
+        table_path,
+        ["period"],
+        spark.createDataFrame([(label,) for label in periods], "period string"),
+        run_time,
+    )
+    return read_manifest(spark, table_path, schemas.ALL_PROVIDER, ["period"])
+
+
 def page_listings_job(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -150,7 +178,8 @@ def page_listings_job(
     """Publish the listings inventory by product type and its CSV snapshots.
 
     ``tables`` maps source table names to DataFrames. Every covered type's
-    partition is replaced (empty when the type has no listings). The
+    partition is replaced (empty when the type has no listings or left the
+    catalog). The
     ``latest`` snapshot the change job reads is replaced, and a copy named
     by the run's stamp is kept. Returns the manifest of the partitions.
     """
@@ -165,7 +194,9 @@ def page_listings_job(
         tables["product_master"],
         as_of,
     )
-    expected = listed_types(tables["product_master"])
+    # Types that left the catalog since an earlier run are emptied as well.
+    earlier = read_manifest(spark, listings_path, schemas.LISTINGS, ["product_type"]).select("product_type")
+    expected = listed_types(tables["product_master"]).select("product_type").union(earlier).distinct()
     overwrite_partitions(listings, listings_path, ["product_type"], expected, run_time)
     published = read_partitions(spark, listings_path, schemas.LISTINGS)
     # Index once, write twice: the latest snapshot and the stamped copy hold
@@ -212,7 +243,7 @@ def change_impact_job(
     rows = worklist_rows(enriched, listings).checkpoint()
     append_batch(worklist_layout(rows, run_time), worklist_path, batch)
     details = detail_rows(enriched, rows.select(*PRODUCT_KEY), run_time)
-    append_batch(details, details_path, batch, partition_cols=DETAIL_PARTITIONS)
+    append_batch(details, details_path, batch, order_cols=DETAIL_ORDER, latest=DETAIL_LATEST)
     worklist_out = read_batches(spark, worklist_path, schemas.WORKLIST).where(F.col("batch_id") == batch)
     details_out = read_batches(spark, details_path, schemas.DETAILS).where(F.col("batch_id") == batch)
     return run_summary(worklist_out, details_out, run_time)

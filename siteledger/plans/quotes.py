@@ -24,25 +24,19 @@ QUOTES_PATH = "$.quotes"
 ENVELOPE_PATH = "$.Envelope.Body.policyResponse.products.product"
 BENEFITS_PATH = "$.benefits.benefit"
 
-#: Last character a complete JSON text of each kind ends with, by its first.
-_CLOSERS = {"{": "}", "[": "]", '"': '"', "t": "e", "f": "e", "n": "l"}
-
 
 def parsed(text) -> Column:
     """The text parsed as JSON (duplicate keys keep the last value); NULL when
-    the text is NULL, empty or not a complete JSON value.
+    the text is NULL, empty or not exactly one JSON value.
 
-    The parser stops after the first JSON value, so text must also end with
-    the character that closes that value, which rejects trailing junk.
+    The parser stops after the first value, so the text is also parsed as an
+    array's only element and as an object's only field, which no text with
+    anything after its first value survives.
     """
     raw = text if isinstance(text, Column) else F.col(text)
-    body = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    first, last = F.substring(body, 1, 1), F.substring(body, -1, 1)
-    closes = F.lit(False)
-    for opener, closer in _CLOSERS.items():
-        closes = closes | ((first == opener) & (last == closer))
-    closes = closes | (first.rlike("^[-0-9]$") & last.rlike("^[0-9]$"))
-    return F.when(closes & (F.length(body) > 0), F.try_parse_json(raw))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    return F.when((F.size(listed) == 1) & held.isNotNull(), F.try_parse_json(raw))
 
 
 def parse_responses(responses: DataFrame, text_col: str = "third_party_response") -> DataFrame:
@@ -209,7 +203,19 @@ def _leaves(dtype: DataType, prefix: list[str]):
 
 
 def _json_path(parts: list[str]) -> str:
-    return "$" + "".join("[" + "'" + p.replace("'", "\\'") + "']" for p in parts)
+    return "$" + "".join(f"['{p}']" for p in parts)
+
+
+def _value_at(doc: Column, parts: list[str], dtype: str) -> Column:
+    """The value under nested keys; paths can't spell an apostrophe, so such keys are looked up in a map."""
+    path: list[str] = []
+    for part in parts:
+        if "'" in part or "\\" in part:
+            held = F.try_variant_get(doc, _json_path(path), "map<string,variant>")
+            doc, path = F.try_element_at(held, F.lit(part)), []
+        else:
+            path.append(part)
+    return F.try_variant_get(doc, _json_path(path), dtype)
 
 
 def flatten_struct(parsed_responses: DataFrame, schema: DataType | None = None) -> DataFrame:
@@ -224,11 +230,10 @@ def flatten_struct(parsed_responses: DataFrame, schema: DataType | None = None)
     for parts, dtype in _leaves(schema, []):
         if not parts:
             continue
-        path = _json_path(parts)
         if isinstance(dtype, (ArrayType, MapType)) or dtype.typeName() in ("variant", "void"):
-            value = F.to_json(F.try_variant_get(F.col("doc"), path, "variant"))
+            value = F.to_json(_value_at(F.col("doc"), parts, "variant"))
         else:
-            value = F.try_variant_get(F.col("doc"), path, dtype.simpleString())
+            value = _value_at(F.col("doc"), parts, dtype.simpleString())
         cols.append(value.alias(".".join(parts)))
     return parsed_responses.where("valid").select(*cols)
 

@@ -136,6 +136,12 @@ def run_change_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_worklist_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages and changed products that each author has to edit."""
+    changes, catalog = read_table(spark, tables_dir, "field_changes"), read_table(spark, tables_dir, "product_master")
+    return plan.worklist_by_author(plan.enriched_changes(changes, catalog, WATERMARK), listings_at(spark, tables_dir))
+
+
 def run_change_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-level changes behind the worklist."""
     return plan.change_details(

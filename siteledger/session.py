@@ -52,7 +52,7 @@ def build_session(
     # A session that already existed keeps its static settings; SQL
     # settings can still be applied to it.
     for key, value in conf.items():
-        if key.startswith("spark.sql.") and key != "spark.sql.shuffle.partitions":
+        if key != "spark.sql.shuffle.partitions" and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 

@@ -23,7 +23,8 @@ from siteledger.operators.changes import PRODUCT_KEY
 from siteledger.plans import schemas
 from siteledger.plans.change_impact import (
     DETAIL_COLUMNS,
-    DETAIL_PARTITIONS,
+    DETAIL_LATEST,
+    DETAIL_ORDER,
     detail_rows,
     enriched_changes,
     worklist_layout,
@@ -34,12 +35,22 @@ from siteledger.sources.report_store import append_batch, read_batches
 from siteledger.sources.tables import SCHEMAS
 
 
-def change_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log in ``source_dir`` as a stream of new Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS["field_changes"]).option("pathGlobFilter", file_glob)
+def change_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change log at ``source``, a folder of Parquet files or one file, as a stream.
+
+    A source without files raises an error instead of streaming nothing.
+    """
+    files = spark.read.schema(SCHEMAS["field_changes"]).parquet(source).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no change log files at {source}")
+    reader = spark.readStream.schema(SCHEMAS["field_changes"])
+    folder, _, name = source.rstrip("/").rpartition("/")
+    if files[0].endswith(f"/{name}"):
+        # Streams read folders; a lone file is picked out of its own.
+        source, reader = folder, reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def process_batch(
@@ -55,25 +66,27 @@ def process_batch(
     """Worklist and detail rows of one micro-batch, appended as batch ``epoch_id``."""
     spark = batch.sparkSession
     batch_id = f"epoch-{epoch_id:08d}"
-    enriched = enriched_changes(batch, catalog, watermark)
-    rows = worklist_rows(enriched, listings)
+    enriched = enriched_changes(batch, catalog, watermark).checkpoint()
+    rows = worklist_rows(enriched, listings).checkpoint()
     append_batch(worklist_layout(rows, run_time), worklist_path, batch_id)
     details = detail_rows(enriched, rows.select(*PRODUCT_KEY), run_time)
     # Skip rows already written by earlier epochs. A repeated row has the
     # same change day, so only the days of this batch (a short list) are
-    # read from the details table, pruned by its day partitions.
+    # read from the details table. The run time says when a row was written
+    # and is left out, as after a restart it differs.
     days = [r[0] for r in enriched.select(F.to_date("updated_at")).distinct().collect()]
     earlier = read_batches(spark, details_path, schemas.DETAILS).where(
         F.col("updated_at").isin(days) & (F.col("batch_id") != batch_id)
     )
-    cond = [details[c].eqNullSafe(earlier[c]) for c in DETAIL_COLUMNS]
-    fresh = details.join(earlier.select(*DETAIL_COLUMNS), cond, "left_anti")
-    append_batch(fresh, details_path, batch_id, partition_cols=DETAIL_PARTITIONS)
+    same = [c for c in DETAIL_COLUMNS if c != "run_timestamp"]
+    cond = [details[c].eqNullSafe(earlier[c]) for c in same]
+    fresh = details.join(earlier.select(*same), cond, "left_anti")
+    append_batch(fresh, details_path, batch_id, order_cols=DETAIL_ORDER, latest=DETAIL_LATEST)
 
 
 def start_change_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     catalog: DataFrame,
     listings: DataFrame,
     worklist_path: str,
@@ -81,7 +94,6 @@ def start_change_stream(
     checkpoint_path: str,
     watermark: dt.datetime,
     run_time: dt.datetime,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -93,7 +105,7 @@ def start_change_stream(
     """
     shared_folder(spark)
     listings = listings.where(F.col("recency") == settings.FRESH_SCORE).checkpoint()
-    stream = change_log_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = change_log_stream(spark, source, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         process_batch(batch, epoch_id, catalog, listings, worklist_path, details_path, watermark, run_time)
