@@ -2,16 +2,18 @@
 
 A bucket holds items that may be alike. Comparing all pairs of a bucket grows
 with the square of its size, so every item is compared with the bucket's leader
-first; only items that this leaves outside the leader's group are compared with
-the rest of their bucket. Every similar pair that shares a bucket ends in one
-group. Only DataFrame operations are used.
+first. Of the items that this leaves outside the leader's group, a few and then
+more are compared with the rest of their bucket, and each of them may bring
+others into the group. It ends when every item left outside has been compared
+with all others, so every similar pair that shares a bucket ends in one group.
+Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.llm.texts import stored
@@ -63,18 +65,24 @@ def link_buckets(
 
     pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = alike(pairs)
-    groups = stored(connected_groups(links), "groups")
-
-    def grouped(column: str, name: str) -> DataFrame:
-        return groups.select(F.col("node").alias(column), F.col("group").alias(name))
-
-    named = shared.join(grouped("node", "g"), "node", "left").join(grouped("leader", "lg"), "leader", "left")
-    named = named.select("bucket", "node", "leader", F.coalesce("g", "node").alias("g"), F.coalesce("lg", "leader").alias("lg"))
-    outside = named.where("g != lg").select("bucket", F.col("node").alias("a"), F.col("g").alias("ga"))
-    rest = named.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("g").alias("gb"))
-    pairs = outside.join(rest, "bucket").where("ga != gb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(pairs.distinct(), "pairs")
-    if pairs.isEmpty() or (more := alike(pairs)).isEmpty():
-        return links, groups
-    links = links.union(more)
-    return links, stored(connected_groups(links), "groups")
+    leaders = 1
+    while True:
+        groups = stored(connected_groups(links), "groups")
+        named = shared.join(groups.withColumnRenamed("group", "g"), "node", "left")
+        named = stored(named.select("bucket", "node", "leader", F.coalesce("g", "node").alias("g")), "named")
+        main = named.where("node = leader").select("bucket", F.col("g").alias("main"))
+        outside = named.join(main, "bucket").where("g != main")
+        most = outside.groupBy("bucket").count().agg(F.max("count")).first()[0]
+        if not most:
+            return links, groups
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"))
+        more = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+        more = more.select("bucket", F.col("node").alias("a"), F.col("g").alias("ga"))
+        rest = named.select("bucket", F.col("node").alias("b"), F.col("g").alias("gb"))
+        pairs = more.join(rest, "bucket").where("ga != gb")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = alike(pairs)
+        links = stored(links.union(found), "links")
+        if most <= leaders:
+            return links, groups if found.isEmpty() else stored(connected_groups(links), "groups")
+        leaders *= 8
