@@ -2,11 +2,11 @@
 
 A bucket holds items that may be alike. Comparing all pairs of a bucket grows
 with the square of its size, so every item is compared with the bucket's leader
-first. Of the items that this leaves outside the leader's group, a few and then
-more are compared with the rest of their bucket, and each of them may bring
-others into the group. It ends when every item left outside has been compared
-with all others, so every similar pair that shares a bucket ends in one group.
-Only DataFrame operations are used.
+first: the item that shares the most buckets with others, which is the one most
+of them resemble. What this leaves outside the leader's group is compared with
+the rest of the bucket, either all of it, a few items at a time, or the pairs
+that a caller's exact filter can't rule out. Every similar pair that shares a
+bucket ends in one group. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -43,20 +43,33 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         tree = larger.join(least, "u").select("v", "m").union(least).toDF("u", "v").where("u != v").distinct()
 
 
+def led_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (``bucket``, ``node``, no row twice) of buckets with two nodes or more, with each bucket's ``leader``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "bucket"), "buckets", large=True)
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    best = shared.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("best"))
+    return stored(shared.join(best, "bucket").select("bucket", "node", F.col("best.node").alias("leader")), "led")
+
+
 def link_buckets(
-    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similar: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    similar: Callable[[DataFrame], DataFrame],
+    possible: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(links, groups) of ``members`` (``bucket``, ``node``).
+    """(links, groups) of ``members`` (``bucket``, ``node``, no row twice).
 
     ``fetch`` gets the nodes that share a bucket and returns each with its
     ``content``; ``similar`` gets pairs (``a``, ``b``) with their contents
     (``ca``, ``cb``) and returns those that are alike. Links are the pairs
     found alike, groups are as in :func:`connected_groups`.
+
+    ``possible`` gets the rows (``leader``, ``node``, ``g``, ``outside``) of all
+    leaders with a node outside their group, and the contents. It returns at
+    least the pairs of one leader's nodes that are alike and differ in ``g``.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
-    # Most buckets hold one item and go no further.
-    leaders = leaders.where("leader < _last").select("bucket", "leader")
-    shared = stored(members.join(leaders, "bucket").distinct(), "buckets", large=True)
+    shared = led_buckets(members)
     contents = stored(fetch(shared.select("node").distinct()), "contents", large=True)
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -65,24 +78,30 @@ def link_buckets(
 
     pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = alike(pairs)
-    leaders = 1
+    compared = 1
     while True:
         groups = stored(connected_groups(links), "groups")
         named = shared.join(groups.withColumnRenamed("group", "g"), "node", "left")
         named = stored(named.select("bucket", "node", "leader", F.coalesce("g", "node").alias("g")), "named")
-        main = named.where("node = leader").select("bucket", F.col("g").alias("main"))
-        outside = named.join(main, "bucket").where("g != main")
+        main = named.where("node = leader").select("leader", F.col("g").alias("main")).distinct()
+        if possible:
+            rows = named.join(main, "leader").select("leader", "node", "g", (F.col("g") != F.col("main")).alias("outside"))
+            left = rows.where("outside").select("leader").distinct()
+            found = alike(possible(rows.distinct().join(left, "leader", "left_semi"), contents))
+            links = links.union(found).distinct()
+            return links, groups if found.isEmpty() else stored(connected_groups(links), "groups")
+        outside = named.join(main, "leader").where("g != main")
         most = outside.groupBy("bucket").count().agg(F.max("count")).first()[0]
         if not most:
             return links, groups
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"))
-        more = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+        more = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= compared)
         more = more.select("bucket", F.col("node").alias("a"), F.col("g").alias("ga"))
         rest = named.select("bucket", F.col("node").alias("b"), F.col("g").alias("gb"))
         pairs = more.join(rest, "bucket").where("ga != gb")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = alike(pairs)
         links = stored(links.union(found), "links")
-        if most <= leaders:
+        if most <= compared:
             return links, groups if found.isEmpty() else stored(connected_groups(links), "groups")
-        leaders *= 8
+        compared *= 8
