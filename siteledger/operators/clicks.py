@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger import settings
@@ -64,17 +64,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _metrics(spend_null_as_zero: bool) -> list[Column]:
-    spend = F.sum("earnings_per_e2e")
-    if spend_null_as_zero:
-        spend = F.coalesce(spend, F.lit(0).cast("decimal(28,2)"))
-    return [
-        F.count(F.lit(1)).alias("clicks"),
-        F.sum("converted").cast("bigint").alias("apps"),
-        spend.cast("decimal(28,2)").alias("spend"),
-    ]
-
-
 def daily_product_metrics(clicks: DataFrame) -> DataFrame:
     """Clicks, applications and spend per provider, day, type and product name.
 
@@ -87,7 +76,11 @@ def daily_product_metrics(clicks: DataFrame) -> DataFrame:
         "date",
         "product_type",
         F.col("product_name").alias("product"),
-    ).agg(*_metrics(spend_null_as_zero=False))
+    ).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.sum("converted").cast("bigint").alias("apps"),
+        F.sum("earnings_per_e2e").cast("decimal(28,2)").alias("spend"),
+    )
 
 
 def fill_missing(metrics: DataFrame, text_value: str | None = None) -> DataFrame:
@@ -113,33 +106,38 @@ def provider_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-def type_subtotals(clicks: DataFrame) -> DataFrame:
-    """Per-product daily clicks and spend plus a per-type daily subtotal.
+def _with_margins(clicks: DataFrame, keys: tuple[str, ...], optional: tuple[tuple[str, ...], ...], flags: dict[str, str]) -> DataFrame:
+    """Zero-filled daily product metrics by ``keys``, and again without each of the ``optional`` keys.
 
-    One grouping-sets aggregate: ``(provider, date, type, product)`` rows have
-    ``is_subtotal`` false; ``(provider, date, type)`` rows have product NULL
-    and ``is_subtotal`` true, so a NULL-named product is never confused with
-    its subtotal. NULL spend adds 0.
+    Clicks are summed to days and products first, so only that small result is
+    multiplied by the grouping sets. ``flags`` names, by key, the column that
+    is true where the key is totalled over.
     """
-    keys = [
-        F.col("provider_name").alias("provider"),
-        F.col("date"),
-        F.col("product_type"),
-        F.col("product_name").alias("product"),
-    ]
-    provider, date, ptype, product = (F.col(c) for c in ("provider", "date", "product_type", "product"))
+    sets = [[F.col(k) for k in keys if k not in left_out] for left_out in ((), *optional)]
     return (
-        clicks.select(*keys, "earnings_per_e2e")
-        .groupingSets([[provider, date, ptype, product], [provider, date, ptype]], provider, date, ptype, product)
+        daily_product_metrics(clicks)
+        .groupingSets(sets, *(F.col(k) for k in keys))
         .agg(
-            F.count(F.lit(1)).alias("clicks"),
-            F.coalesce(F.sum("earnings_per_e2e"), F.lit(0)).cast("decimal(28,2)").alias("spend"),
-            (F.grouping("product") == 1).alias("is_subtotal"),
+            F.sum("clicks").alias("clicks"),
+            F.coalesce(F.sum("apps"), F.lit(0)).cast("bigint").alias("apps"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(28,2)").alias("spend"),
+            *((F.grouping(k) == 1).alias(flag) for k, flag in flags.items()),
         )
-        .select("provider", "date", "product_type", "product", "is_subtotal", "clicks", "spend")
     )
 
 
+def type_subtotals(clicks: DataFrame) -> DataFrame:
+    """Per-product daily clicks and spend plus a per-type daily subtotal.
+
+    ``(provider, date, type, product)`` rows have ``is_subtotal`` false;
+    ``(provider, date, type)`` rows have product NULL and ``is_subtotal``
+    true, so a NULL-named product is never confused with its subtotal. NULL
+    spend adds 0.
+    """
+    found = _with_margins(clicks, DAILY_KEYS, (("product",),), {"product": "is_subtotal"})
+    return found.select("provider", "date", "product_type", "product", "is_subtotal", "clicks", "spend")
+
+
 def total_row(clicks: DataFrame) -> DataFrame:
     """Zero-filled daily product metrics plus a total over all days.
 
@@ -147,20 +145,8 @@ def total_row(clicks: DataFrame) -> DataFrame:
     and spend of every day for one provider, type and product; there is no
     grand total across products.
     """
-    keys = [
-        F.col("provider_name").alias("provider"),
-        F.col("date"),
-        F.col("product_type"),
-        F.col("product_name").alias("product"),
-    ]
-    provider, date, ptype, product = (F.col(c) for c in ("provider", "date", "product_type", "product"))
-    return (
-        clicks.select(*keys, "converted", "earnings_per_e2e")
-        .groupingSets([[provider, ptype, product, date], [provider, ptype, product]], provider, ptype, product, date)
-        .agg(*_metrics(spend_null_as_zero=True), (F.grouping("date") == 1).alias("is_total"))
-        .withColumn("apps", F.coalesce("apps", F.lit(0).cast("bigint")))
-        .select("provider", "date", "product_type", "product", "clicks", "apps", "spend", "is_total")
-    )
+    found = _with_margins(clicks, DAILY_KEYS, (("date",),), {"date": "is_total"})
+    return found.select("provider", "date", "product_type", "product", "clicks", "apps", "spend", "is_total")
 
 
 def two_way_margins(clicks: DataFrame) -> DataFrame:
@@ -171,33 +157,16 @@ def two_way_margins(clicks: DataFrame) -> DataFrame:
     (``all_products``) and the grand cell. Clicks, applications and spend
     are each totalled on their own; metrics are never added together.
     """
-    ptype, date, product = F.col("product_type"), F.col("date"), F.col("product")
-    return (
-        clicks.select("product_type", "date", F.col("product_name").alias("product"), "converted", "earnings_per_e2e")
-        .groupingSets([[ptype, date, product], [ptype, product], [ptype, date], [ptype]], ptype, date, product)
-        .agg(
-            *_metrics(spend_null_as_zero=True),
-            (F.grouping("date") == 1).alias("all_dates"),
-            (F.grouping("product") == 1).alias("all_products"),
-        )
-        .withColumn("apps", F.coalesce("apps", F.lit(0).cast("bigint")))
-        .select("product_type", "date", "product", "all_dates", "all_products", "clicks", "apps", "spend")
-    )
+    margins = (("date",), ("product",), ("date", "product"))
+    flags = {"date": "all_dates", "product": "all_products"}
+    found = _with_margins(clicks, ("product_type", "date", "product"), margins, flags)
+    return found.select("product_type", "date", "product", "all_dates", "all_products", "clicks", "apps", "spend")
 
 
 def daily_totals(clicks: DataFrame) -> DataFrame:
     """Daily clicks and spend per provider and type, plus a period total row."""
-    provider, ptype, date = F.col("provider"), F.col("product_type"), F.col("date")
-    return (
-        clicks.select(F.col("provider_name").alias("provider"), "product_type", "date", "earnings_per_e2e")
-        .groupingSets([[provider, ptype, date], [provider, ptype]], provider, ptype, date)
-        .agg(
-            F.count(F.lit(1)).alias("clicks"),
-            F.coalesce(F.sum("earnings_per_e2e"), F.lit(0)).cast("decimal(28,2)").alias("spend"),
-            (F.grouping("date") == 1).alias("is_total"),
-        )
-        .select("provider", "product_type", "date", "is_total", "clicks", "spend")
-    )
+    found = _with_margins(clicks, ("provider", "product_type", "date"), (("date",),), {"date": "is_total"})
+    return found.select("provider", "product_type", "date", "is_total", "clicks", "spend")
 
 
 def unpivot_metrics(metrics: DataFrame, id_cols=DAILY_KEYS) -> DataFrame:

@@ -119,11 +119,15 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
         "label",
         "other_label",
     )
-    j = clicks.join(
+    # Summed per product and day first, so specs and patterns meet few rows.
+    daily = clicks.groupBy("period", "provider_name", "product_type", "product_name", "date").agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum("converted").alias("apps"), F.sum("earnings_per_e2e").alias("spend")
+    )
+    j = daily.join(
         spec,
-        (clicks["period"] == spec["spec_period"])
-        & (F.lower(clicks["provider_name"]) == spec["provider_key"])
-        & (clicks["product_type"] == spec["spec_type"]),
+        (daily["period"] == spec["spec_period"])
+        & (F.lower(daily["provider_name"]) == spec["provider_key"])
+        & (daily["product_type"] == spec["spec_type"]),
     )
 
     def col(col_type, col_product, rank, name):
@@ -139,7 +143,7 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     none = F.lit(None).cast("string")
     t = F.col("spec_type")
     name = F.col("product_name")
-    # Every click adds to one column, and a product-level click also to its
+    # Every row adds to one column, and a product-level row also to its
     # type's subtotal (dropped below when the type has a single product).
     contributions = (
         F.when(F.col("level") == "type", F.array(col(t, total, 1, none)))
@@ -161,14 +165,14 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     # per-column aggregate.
     sums = (
         j.select("report_id", "spec_period", "spec_provider", "spec_type", "metrics", "level", "date",
-                 "converted", "earnings_per_e2e", F.explode(contributions).alias("c"))
+                 "clicks", "apps", "spend", F.explode(contributions).alias("c"))
         .select("*", "c.*")
         .groupBy("report_id", "spec_period", "spec_provider", "spec_type", "metrics", "level",
                  "col_type", "col_product", "s2", "s3", "date")
         .agg(
-            F.count(F.lit(1)).cast("decimal(38,2)").alias("Clicks"),
-            F.coalesce(F.sum("converted"), F.lit(0)).cast("decimal(38,2)").alias("Apps"),
-            F.coalesce(F.sum("earnings_per_e2e"), F.lit(0)).cast("decimal(38,2)").alias("Spend"),
+            F.sum("clicks").cast("decimal(38,2)").alias("Clicks"),
+            F.coalesce(F.sum("apps"), F.lit(0)).cast("decimal(38,2)").alias("Apps"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("Spend"),
         )
         .withColumnRenamed("spec_period", "period")
     )

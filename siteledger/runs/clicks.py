@@ -11,12 +11,14 @@ from siteledger.runs.schedule import AS_OF, MTD_LABEL, MTD_START
 from siteledger.sources.tables import read_table
 
 
-def _period_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+#: Click columns that clicks per provider need.
+PROVIDER_COLUMNS = ("click_id", "product_type", "provider_name")
+
+
+def _period_clicks(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = reports.CLICK_COLUMNS) -> DataFrame:
+    """Clicks of the month to date, each once, with the columns that a report needs."""
     log = read_table(spark, tables_dir, "click_log")
-    period = ops.period_filter(log, MTD_START, AS_OF).select(
-        "click_id", "date", "provider_name", "product_type", "product_name", "converted", "earnings_per_e2e"
-    )
-    return ops.unique_clicks(period)
+    return ops.unique_clicks(ops.period_filter(log, MTD_START, AS_OF).select(*columns))
 
 
 def run_period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +43,12 @@ def run_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_provider_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per product type and provider for the month to date."""
-    return ops.provider_clicks(_period_clicks(spark, tables_dir))
+    return ops.provider_clicks(_period_clicks(spark, tables_dir, PROVIDER_COLUMNS))
 
 
 def run_sort_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers numbered within each type by clicks, most first."""
-    return reports.rank_by_clicks(ops.provider_clicks(_period_clicks(spark, tables_dir)), "pos")
+    return reports.rank_by_clicks(ops.provider_clicks(_period_clicks(spark, tables_dir, PROVIDER_COLUMNS)), "pos")
 
 
 def run_type_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,10 +79,11 @@ def run_unpivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_align_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-loan and credit-card clicks per day, aligned, gaps as zero."""
     per_type = (
-        _period_clicks(spark, tables_dir)
+        _period_clicks(spark, tables_dir, ("click_id", "date", "product_type"))
         .where(F.col("product_type").isin("HomeLoan", "CreditCard"))
         .groupBy("date", "product_type")
         .agg(F.count(F.lit(1)).alias("clicks"))
+        .checkpoint()  # both sides read these few rows, not the log again
     )
     home = per_type.where(F.col("product_type") == "HomeLoan").select("date", F.col("clicks").alias("home_loan_clicks"))
     card = per_type.where(F.col("product_type") == "CreditCard").select(
