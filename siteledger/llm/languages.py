@@ -31,8 +31,8 @@ BUCKETS = 1 << 15
 SWITCH = 12.0
 #: A script belongs to a language that has this share of its letters in it.
 SCRIPT_SHARE = 0.01
-#: Distinct words a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Distinct words a task remembers before it starts afresh, and how many it scores at once.
+CACHED_WORDS, SCORED_WORDS = 400_000, 4096
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -68,30 +68,48 @@ def script(word: str) -> str:
     return SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1]
 
 
-def buckets(word: str) -> list[int]:
-    """Hash buckets of the word and of its one- to three-letter runs, ends marked."""
-    w = f"<{word}>"
-    grams = [w[i : i + n] for n in (1, 2, 3) for i in range(len(w) - n + 1)]
-    return [zlib.crc32(g.encode()) % BUCKETS for g in (*grams, w)]
+def buckets(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """(runs, starts) of ``words``, joined with their ends marked.
+
+    ``runs`` holds four arrays with an entry per letter: hash buckets of the one-,
+    two- and three-letter run from it, and of the word that it starts. BUCKETS
+    stands where there is no such run. ``starts`` is each word's first entry.
+    """
+    marked = [f"<{w}>" for w in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts = np.cumsum([0, *map(len, marked[:-1])])
+    whole = np.full(len(codes), BUCKETS)
+    whole[starts] = [zlib.crc32(w.encode()) % BUCKETS for w in words]
+    runs, hashes, inside = [], np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+    for i in range(3):
+        hashes = (hashes + np.roll(codes, -i) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        runs.append(np.where(inside, (hashes >> np.uint64(32)).astype(int) % BUCKETS, BUCKETS))
+        inside = inside & (np.roll(codes, -i) != ord(">"))
+    return [*runs, whole], starts
 
 
 @dataclass(frozen=True)
 class Model:
-    """``weights``: log probability of each bucket by language; ``scripts``: languages (by position) of each script."""
+    """``weights``: log probability of each bucket by language, and a row of zeros; ``scripts``: languages (by position) of each script."""
 
     languages: list[str]
     weights: np.ndarray
     scripts: dict[str, list[int]]
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log odds of each language against the best one; languages of other scripts are far off."""
-        found = self.scripts.get(script(word))
-        if not found:
-            return np.zeros(len(self.languages), np.float32)
-        scores = self.weights[buckets(word)].mean(axis=0) * 2
-        out = np.full(len(self.languages), -20, np.float32)
-        out[found] = np.maximum(scores[found] - scores[found].max(), -20)
-        return out
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Per word, log odds of each language against the best one; languages of other scripts are far off."""
+        runs, starts = buckets(words)
+        sums = sum(np.add.reduceat(self.weights[r], starts, axis=0) for r in runs)
+        sizes = sum(np.add.reduceat(r < BUCKETS, starts, dtype=int) for r in runs)
+        known = list(self.scripts)
+        usual = np.zeros((len(known) + 1, len(self.languages)), bool)
+        for i, name in enumerate(known):
+            usual[i, self.scripts[name]] = True
+        position = {name: i for i, name in enumerate(known)}
+        usual = usual[[position.get(script(w), -1) for w in words]]
+        scores = np.where(usual, sums * (2 / sizes[:, None]), -np.inf)
+        best = scores.max(axis=1, keepdims=True)
+        return np.where(np.isfinite(best), np.maximum(scores - np.where(np.isfinite(best), best, 0), -20), 0).astype(np.float32)
 
 
 def fit_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model:
@@ -110,8 +128,13 @@ def fit_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Mo
             counts: Counter[str] = Counter()
             for word, n in seen.items():
                 counts[f"script {script(word)}"] += n * len(word)
-                for b in buckets(word):
-                    counts[str(b)] += n
+            known = list(seen)
+            for i in range(0, len(known), SCORED_WORDS):
+                some = known[i : i + SCORED_WORDS]
+                runs, starts = buckets(some)
+                times = np.repeat([seen[w] for w in some], np.diff(starts, append=len(runs[0])))
+                total = sum(np.bincount(r, times, BUCKETS + 1) for r in runs)[:BUCKETS]
+                counts.update({str(b): int(total[b]) for b in np.flatnonzero(total)})
             n = pa.array(list(counts.values()), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(counts)), pa.array(list(counts)), n], ["lang", "what", "n"])
 
@@ -131,7 +154,8 @@ def fit_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Mo
         for k, n in table[name].items():
             if not k.startswith("script "):
                 weights[int(k), i] += n
-    return Model(languages, np.log(weights / weights.sum(axis=0)).astype(np.float32), dict(scripts))
+    weights = np.append(np.log(weights / weights.sum(axis=0)), np.zeros((1, len(languages))), axis=0)
+    return Model(languages, weights.astype(np.float32), dict(scripts))
 
 
 def fit_sample(labelled: DataFrame, doc: Column, docs: int = FIT_DOCS) -> DataFrame:
@@ -143,14 +167,17 @@ def fit_sample(labelled: DataFrame, doc: Column, docs: int = FIT_DOCS) -> DataFr
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """Language of each word: the sequence with the largest sum of scores less ``switch`` per change.
 
-    Where no stretch gains as much as half a switch in any other language, the
-    best single language is the answer and the word-by-word search is spared.
+    The best single language is the answer, and the word-by-word search is
+    spared, if no stretch gains more than a switch in another language, nor do
+    the best first and last stretches together: a path of n stretches pays n - 1
+    switches.
     """
     n, k = scores.shape
     top = int(scores.sum(axis=0).argmax())
     gain = np.zeros((n + 1, k))
     np.cumsum(scores - scores[:, top : top + 1], axis=0, out=gain[1:])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= switch / 2:
+    ends = gain.max() + (gain[-1] - gain).max()
+    if ends <= switch and (gain - np.minimum.accumulate(gain, axis=0)).max() <= switch:
         return np.full(n, top)
     came = np.empty((n, k), np.int32)
     value = scores[0].astype(float)
@@ -180,29 +207,30 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text", keep_text
     def make() -> Callable[[str | None], tuple]:
         model = shared.value
         known: dict[str, int] = {}
-        vectors: list[np.ndarray] = []
+        scored: list[np.ndarray] = []
 
         def label(value: str | None) -> tuple:
-            found = list(LETTERS.finditer(value)) if value and model.languages else []
-            if not found:
+            words = LETTERS.findall(value) if value and model.languages else []
+            if not words:
                 return "und", 0.0, []
             if len(known) > CACHED_WORDS:
                 known.clear()
-                vectors.clear()
-            at = []
-            for m in found:
-                word = m[0].lower()
-                if (i := known.get(word)) is None:
-                    i = known[word] = len(vectors)
-                    vectors.append(model.word_scores(word))
-                at.append(i)
-            path = best_path(np.array([vectors[i] for i in at]))
-            starts = np.array([m.start() for m in found])
-            ends = np.array([m.end() for m in found])
-            letters = np.bincount(path, ends - starts, len(model.languages))
+                scored.clear()
+            new = list(set(words).difference(known))
+            for i in range(0, len(new), SCORED_WORDS):
+                some = new[i : i + SCORED_WORDS]
+                known.update(zip(some, range(len(scored), len(scored) + len(some))))
+                scored.extend(model.word_scores([w.lower() for w in some]))
+            path = best_path(np.array([scored[known[w]] for w in words]))
+            letters = np.bincount(path, np.fromiter(map(len, words), int, len(words)), len(model.languages))
             first = np.flatnonzero(np.diff(path, prepend=-1))
             last = np.append(first[1:], len(path)) - 1
-            spans = [f"{model.languages[path[a]]}:{starts[a]}:{ends[b]}" for a, b in zip(first, last, strict=True)]
+            if len(first) == 1:
+                bounds = [(LETTERS.search(value).start(), value.rindex(words[-1]) + len(words[-1]))]
+            else:
+                places = [m.span() for m in LETTERS.finditer(value)]
+                bounds = [(places[a][0], places[b][1]) for a, b in zip(first, last, strict=True)]
+            spans = [f"{model.languages[path[a]]}:{start}:{end}" for a, (start, end) in zip(first, bounds, strict=True)]
             return model.languages[letters.argmax()], float(letters.max() / letters.sum()), spans
 
         return label
