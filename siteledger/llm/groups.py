@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.llm.texts import stored
@@ -52,6 +52,48 @@ def led_buckets(members: DataFrame) -> DataFrame:
     return stored(shared.join(best, "bucket").select("bucket", "node", F.col("best.node").alias("leader")), "led")
 
 
+def overlapping_pairs(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of one leader's nodes in different groups whose sets may reach a Jaccard similarity of ``threshold``.
+
+    None that does is left out. Besides ``leader``, ``node``, ``g`` and
+    ``outside``, ``rows`` tell of the node's set its ``size``, how much of it is
+    ``common`` with the leader's, and as ``rare`` the part without the leader's
+    elements of the set's prefix, in an order that puts the leader's last.
+
+    Two alike sets share the first of their common elements within both prefixes.
+    If that is an element the leader lacks, the pair is found by it. Otherwise all
+    their common elements are the leader's, and each set must have enough of those,
+    which few sets unlike the leader do.
+    """
+    known = stored(rows, "prefixes")
+    share = threshold / (1 + threshold)
+    sides = [
+        known.select("leader", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "g", "outside", "size", "common", "rare")))
+        for side in "ab"
+    ]
+    one, two = sides[0].where("outside_a"), sides[1]
+    differ = F.col("g_a") != F.col("g_b")
+    needed = share * (F.col("size_a") + F.col("size_b")) - 1e-9
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) * 10)
+
+    least = F.ceil(threshold * F.col("size_a") - 1e-9)
+    most = F.floor(F.col("common_a") / share - F.col("size_a") + 1e-9)
+    steps = F.explode(F.sequence(step(least), step(most))).alias("step")
+    by_size = one.where(least <= most).select("*", steps).join(two.withColumn("step", step(F.col("size_b"))), ["leader", "step"])
+    by_size = by_size.where(differ & (F.least("common_a", "common_b") >= needed))
+
+    elements = known.select("leader", "g", F.explode("rare").alias("element")).groupBy("leader", "element")
+    elements = elements.agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("leader", "element")
+    left = one.withColumn("element", F.explode("rare_a")).join(elements, ["leader", "element"])
+    right = two.withColumn("element", F.explode("rare_b")).join(elements, ["leader", "element"])
+    by_element = left.join(right, ["leader", "element"]).where(differ & (F.least("size_a", "size_b") >= needed))
+
+    pairs = [p.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")) for p in (by_size, by_element)]
+    return pairs[0].union(pairs[1]).distinct()
+
+
 def link_buckets(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
