@@ -136,7 +136,7 @@ def fit_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Mo
                 total = sum(np.bincount(r, times, BUCKETS + 1) for r in runs)[:BUCKETS]
                 counts.update({str(b): int(total[b]) for b in np.flatnonzero(total)})
             n = pa.array(list(counts.values()), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(counts)), pa.array(list(counts)), n], ["lang", "what", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(counts), pa.string()), pa.array(list(counts), pa.string()), n], ["lang", "what", "n"])
 
     rows = labelled.select(text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     counts = rows.mapInArrow(run, "lang string, what string, n long").groupBy("lang", "what").agg(F.sum("n").alias("n"))
