@@ -23,20 +23,20 @@ PRODUCT_KEY = ["product_type", "product_id"]
 
 def committed_changes(
     changes: DataFrame,
-    since: dt.datetime,
+    since: dt.datetime | None = None,
     excluded_type: str = settings.CHANGE_EXCLUDED_TYPE,
     excluded_field: str = settings.CHANGE_EXCLUDED_FIELD,
 ) -> DataFrame:
-    """Changes committed strictly after ``since``: state ``updated``, minus
-    the internal type and the link field.
+    """Changes committed strictly after ``since`` (or ever): state ``updated``,
+    minus the internal type and the link field.
 
     Pending and canceled rows drop whether or not they are scheduled; a NULL
     type or field drops too (it cannot be shown to differ from the excluded
     values). Comparisons are exact.
     """
-    return changes.where(
-        (F.col("updated_at") > zoneless(since))
-        & (F.col("state") == "updated")
+    recent = changes if since is None else changes.where(F.col("updated_at") > zoneless(since))
+    return recent.where(
+        (F.col("state") == "updated")
         & (F.col("product_type") != excluded_type)
         & (F.col("field_name") != excluded_field)
     )
@@ -140,18 +140,18 @@ def impact_by_id(listings: DataFrame, changed: DataFrame) -> DataFrame:
     return joined.select(*listings.columns, "changed_fields")
 
 
-def impact_by_name(listings: DataFrame, changed_named: DataFrame) -> DataFrame:
+def impact_by_name(listings: DataFrame, changed_named: DataFrame, carry: tuple[str, ...] = ("changed_fields",)) -> DataFrame:
     """Legacy match on type, provider and product name (NULL equals NULL).
 
     ``changed_named`` has ``product_type, provider, product_name,
     changed_fields``; two changed products sharing a name both reach every
-    listing of that name.
+    listing of that name. ``carry`` names the columns that listings get from it.
     """
     c = changed_named.select(
         F.col("product_type").alias("_t"),
         F.col("provider").alias("_p"),
         F.col("product_name").alias("_n"),
-        "changed_fields",
+        *carry,
     )
     cond = (
         (listings["product_type"] == c["_t"])

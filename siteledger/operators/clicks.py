@@ -242,3 +242,51 @@ def late_clicks_by_day(clicks: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("late_rows"),
         F.greatest(F.max(delay), F.lit(0)).alias("max_days_late"),
     )
+
+
+def page_earnings(clicks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per month and content page: views, provider clicks, applications and spend.
+
+    A visit belongs to the page whose path equals its own, without the query
+    string and one closing slash (the lowest id if several pages have it), or
+    to no page (NULL). Views of redirect pages don't count. Visits are summed
+    by path before the pages are joined, so a popular page is one row a month.
+    """
+    source, page = F.col("source"), F.col("page")
+    redirect = F.coalesce(page.startswith("/gts"), F.lit(False))
+    counted = (source == settings.CLICK_SOURCE) | ((source == settings.PAGE_VIEW_SOURCE) & ~redirect)
+    visits = unique_clicks(clicks.where(counted).select("click_id", "date", "source", "page", "converted", "earnings_per_e2e"))
+    click = source == settings.CLICK_SOURCE
+    by_path = visits.groupBy(
+        F.trunc("date", "month").alias("month"), F.regexp_replace(strip_query_string("page"), r"/\z", "").alias("path")
+    ).agg(
+        F.count_if(~click).alias("views"),
+        F.count_if(click).alias("clicks"),
+        F.sum(F.when(click, F.col("converted"))).alias("apps"),
+        F.sum(F.when(click, F.col("earnings_per_e2e"))).alias("spend"),
+    )
+    ids = pages.groupBy("path").agg(F.min("id").alias("page_id"))
+    return by_path.join(ids, "path", "left").groupBy("month", "page_id").agg(
+        F.sum("views").alias("views"),
+        F.sum("clicks").alias("clicks"),
+        F.coalesce(F.sum("apps"), F.lit(0)).cast("bigint").alias("apps"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
+    )
+
+
+def closed_month_corrections(clicks: DataFrame, closing_hour: int = 9) -> DataFrame:
+    """Per provider and month: clicks and spend known when the month's report was closed, and those landed since.
+
+    A month is closed at ``closing_hour`` on the first day of the next one. The
+    two sides add up to the provider's clicks and spend in that month.
+    """
+    columns = ("click_id", "date", "loaded_at", "provider_name", "earnings_per_e2e")
+    unique = unique_clicks(clicks.where(F.col("source") == settings.CLICK_SOURCE).select(*columns))
+    month = F.trunc("date", "month")
+    closed = F.add_months(month, 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(closing_hour))
+    spend = F.coalesce("earnings_per_e2e", F.lit(0))
+    sides = []
+    for side, known in (("at_close", F.col("loaded_at") <= closed), ("since", F.col("loaded_at") > closed)):
+        total = F.coalesce(F.sum(F.when(known, spend)), F.lit(0)).cast("decimal(38,2)")
+        sides += [F.count_if(known).alias(f"clicks_{side}"), total.alias(f"spend_{side}")]
+    return unique.groupBy(F.col("provider_name").alias("provider"), month.alias("month")).agg(*sides)

@@ -161,3 +161,41 @@ def page_defaults(pages: DataFrame, users: DataFrame, host: str = settings.PAGE_
 def page_recency(pages: DataFrame, as_of) -> DataFrame:
     """Freshness score of every page on ``as_of``."""
     return pages.select(F.col("id").alias("page_id"), recency_score("page_updated_at", "path", as_of).alias("recency"))
+
+
+def broken_references(
+    entities: DataFrame, pages: DataFrame, components: DataFrame, catalog: DataFrame, id_props=settings.ID_PROPS
+) -> DataFrame:
+    """Product references that lead to no catalog product, each with the first reason that holds.
+
+    A reference works if any type its component names has a product with its
+    id. ``live`` tells whether visitors see it: its page is published and its
+    component shown. Each reference meets the distinct types of its component
+    only, and comes back to one row before pages and components are joined.
+    """
+    refs = id_properties(entities, id_props).select(
+        F.col("id").alias("entity_id"), "cms_page_id", "cms_component_entity_id", F.col("published_content").alias("content")
+    )
+    known = catalog.select("product_type").distinct().withColumn("_known", F.lit(True))
+    types = type_properties(entities).join(known, "product_type", "left")
+    products = catalog.select("product_type", F.col("product_id").alias("_id"), F.lit(True).alias("_found")).distinct()
+    typed = refs.withColumn("_id", id_from_text("content")).join(types, "cms_component_entity_id", "left")
+    tried = typed.join(products, ["product_type", "_id"], "left").groupBy(*refs.columns)
+    judged = tried.agg(
+        F.count("product_type").alias("_types"),
+        F.coalesce(F.bool_or("_known"), F.lit(False)).alias("_known"),
+        F.coalesce(F.bool_or("_found"), F.lit(False)).alias("_found"),
+    ).where("NOT _found")
+    text = F.trim("content")
+    reason = (
+        F.when(F.col("_types") == 0, "no type")
+        .when(~F.col("_known"), "unknown type")
+        .when(text.isNull() | (text == ""), "no id")
+        .when(~text.rlike(r"^[+-]?[0-9]+\z"), "bad id")
+        .otherwise("unknown product")
+    )
+    published = pages.where("is_published = 1").select(F.col("id").alias("cms_page_id"), F.lit(True).alias("_published")).distinct()
+    shown = components.where("hidden = 0").select(F.col("id").alias("cms_component_entity_id"), F.lit(True).alias("_shown")).distinct()
+    placed = judged.join(published, "cms_page_id", "left").join(shown, "cms_component_entity_id", "left")
+    live = F.col("_published").isNotNull() & F.col("_shown").isNotNull()
+    return placed.select("entity_id", "cms_page_id", "content", reason.alias("reason"), live.alias("live"))

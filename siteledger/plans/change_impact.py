@@ -32,6 +32,7 @@ from siteledger.operators.changes import (
     committed_changes,
     enrich_changes,
     impact_by_id,
+    impact_by_name,
 )
 from siteledger.operators.ordering import asc, desc, position_within
 from siteledger.plans.listings import LISTING_COLUMNS, merge_authors, recent_matched_rows
@@ -267,6 +268,44 @@ def sort_worklist(worklist: DataFrame) -> DataFrame:
     return position_within(worklist, ["product_type"], order)
 
 
+def monetised_changes(changes: DataFrame, catalog: DataFrame, monetised: DataFrame, watermark: dt.datetime) -> DataFrame:
+    """Enriched changes after ``watermark`` of the monetised ``(type, id)`` pairs."""
+    return enriched_changes(changes, catalog, watermark).join(monetised.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+
+
+def _deep_link(provider: str, host: str) -> F.Column:
+    return product_deep_url("product_type", provider, "product_group_name", "product_group_id", "product_id", host)
+
+
+def monetised_worklist(
+    enriched: DataFrame, listings: DataFrame, run_time: dt.datetime, host: str = settings.PRODUCT_HOST
+) -> DataFrame:
+    """Fresh pages that list a product with the type, provider and name of a changed one, with its deep link."""
+    links = enriched.select(*PRODUCT_KEY, "provider", "product_name", _deep_link("provider", host).alias("product_page_link"))
+    named = changed_fields(enriched).join(links.distinct(), PRODUCT_KEY).drop("product_id")
+    fresh = recent_matched_rows(listings).select(*LISTING_COLUMNS).drop("product_id")
+    merged = merge_authors(impact_by_name(fresh, named, carry=("changed_fields", "product_page_link")))
+    return merged.select(
+        *WORKLIST_COLUMNS[:6],
+        F.lit(settings.GTS_LIVE_MONETISED).alias("gts_live"),
+        "page_last_updated",
+        zoneless(run_time).alias("run_time"),
+        "product_page_link",
+    )
+
+
+def monetised_details(
+    enriched: DataFrame, listings: DataFrame, run_time: dt.datetime, host: str = settings.PRODUCT_HOST
+) -> DataFrame:
+    """The changes behind :func:`monetised_worklist`, identical ones collapsed, with deep links and no earlier value."""
+    named = ["product_type", "provider", "product_name"]
+    fresh = recent_matched_rows(listings).select(*[F.col(c).alias(f"_{c}") for c in named]).distinct()
+    kept = enriched.join(fresh, [enriched[c].eqNullSafe(fresh[f"_{c}"]) for c in named], "left_semi")
+    columns = dict(_detail_columns(run_time, host)) | {"product_page_link": _deep_link("provider", host)}
+    del columns["previous_value"]
+    return kept.select(*[column.alias(name) for name, column in columns.items()]).distinct()
+
+
 def monetised_change_report(
     changes: DataFrame,
     catalog: DataFrame,
@@ -282,38 +321,4 @@ def monetised_change_report(
     product's fields reach every fresh listing with its type, provider and
     name, and carry the product's deep link.
     """
-    enriched = enriched_changes(changes, catalog, watermark).join(monetised.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    fields = changed_fields(enriched)
-    named = fields.join(
-        catalog.select(
-            *PRODUCT_KEY,
-            F.col("provider_name").alias("provider"),
-            "product_name",
-            product_deep_url(
-                "product_type", "provider_name", "product_group_name", "product_group_id", "product_id", host
-            ).alias("product_page_link"),
-        ),
-        PRODUCT_KEY,
-    )
-    fresh = recent_matched_rows(listings).select(*LISTING_COLUMNS).drop("product_id")
-    c = named.select(
-        F.col("product_type").alias("_t"),
-        F.col("provider").alias("_p"),
-        F.col("product_name").alias("_n"),
-        "changed_fields",
-        "product_page_link",
-    )
-    hits = fresh.join(
-        c,
-        (fresh["product_type"] == c["_t"])
-        & fresh["provider"].eqNullSafe(c["_p"])
-        & fresh["product_name"].eqNullSafe(c["_n"]),
-    ).drop("_t", "_p", "_n")
-    merged = merge_authors(hits)
-    return merged.select(
-        *WORKLIST_COLUMNS[:6],
-        F.lit(settings.GTS_LIVE_DEFAULT).alias("gts_live"),
-        "page_last_updated",
-        zoneless(run_time).alias("run_time"),
-        "product_page_link",
-    )
+    return monetised_worklist(monetised_changes(changes, catalog, monetised, watermark), listings, run_time, host)

@@ -100,9 +100,29 @@ def configured_clicks(clicks: DataFrame, specs: DataFrame) -> DataFrame:
 CLICK_COLUMNS = ("click_id", "date", "provider_name", "product_type", "product_name", "converted", "earnings_per_e2e")
 
 
+#: What clicks of one period are summed by before report specs are applied.
+DAILY_SUM_KEYS = ("provider_name", "product_type", "product_name", "date")
+
+
+def daily_sums(clicks: DataFrame, *keys: str) -> DataFrame:
+    """``clicks``, ``apps`` and ``spend`` per ``keys``, provider, type, product name and day."""
+    return clicks.groupBy(*keys, *DAILY_SUM_KEYS).agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum("converted").alias("apps"), F.sum("earnings_per_e2e").alias("spend")
+    )
+
+
 def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
     """Long report cells for de-duplicated clicks tagged with a ``period``.
 
+    Clicks are summed per product and day first, so specs and patterns meet few
+    rows; :func:`cells_of_sums` does the rest.
+    """
+    return cells_of_sums(daily_sums(clicks, "period"), specs)
+
+
+def cells_of_sums(daily: DataFrame, specs: DataFrame) -> DataFrame:
+    """Long report cells for :func:`daily_sums` tagged with a ``period``.
+
     ``specs`` has one row per spec row and period to build: a report is built
     for a period only where such a row exists, so one pass can build this
     month for every report and last month for some.
@@ -119,10 +139,6 @@ def report_cells(clicks: DataFrame, specs: DataFrame) -> DataFrame:
         "label",
         "other_label",
     )
-    # Summed per product and day first, so specs and patterns meet few rows.
-    daily = clicks.groupBy("period", "provider_name", "product_type", "product_name", "date").agg(
-        F.count(F.lit(1)).alias("clicks"), F.sum("converted").alias("apps"), F.sum("earnings_per_e2e").alias("spend")
-    )
     j = daily.join(
         spec,
         (daily["period"] == spec["spec_period"])

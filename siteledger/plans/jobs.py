@@ -3,6 +3,8 @@ and publishes them to partitioned tables under paths it is given.
 
 * :func:`click_report_job` (daily): provider click reports for this month,
   and last month for reports not yet started this month;
+* :func:`click_report_refresh_job` (per delivery of clicks): the reports of
+  every month that late or new clicks fall in;
 * :func:`page_listings_job` (nightly): the listings inventory and the CSV
   snapshot the change job reads;
 * :func:`change_impact_job` (incremental): worklist and details appended
@@ -23,8 +25,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger import settings
 from siteledger.functions.dates import period_label
-from siteledger.operators.changes import PRODUCT_KEY
+from siteledger.operators.changes import PRODUCT_KEY, monetised_products
 from siteledger.operators.clicks import period_filter, unique_clicks
 from siteledger.plans import schemas
 from siteledger.plans.change_impact import (
@@ -32,6 +35,9 @@ from siteledger.plans.change_impact import (
     DETAIL_ORDER,
     detail_rows,
     enriched_changes,
+    monetised_changes,
+    monetised_details,
+    monetised_worklist,
     run_summary,
     unreported,
     worklist_layout,
@@ -40,11 +46,12 @@ from siteledger.plans.change_impact import (
 from siteledger.plans.click_reports import (
     CLICK_COLUMNS,
     all_provider_report,
+    cells_of_sums,
     configured_clicks,
     report_cells,
     validate_specs,
 )
-from siteledger.plans.listings import listed_types, listing_order, page_listings
+from siteledger.plans.listings import listed_types, listing_order, page_listings, recent_matched_rows
 from siteledger.plans.quotes import (
     envelope_benefits,
     explode_records,
@@ -55,6 +62,7 @@ from siteledger.plans.quotes import (
     records_at_path,
 )
 from siteledger.session import shared_folder
+from siteledger.sources.click_sums import add_delivery, read_sums
 from siteledger.sources.csv_snapshot import snapshot_frame, write_csv_snapshot, write_snapshot_frame
 from siteledger.sources.report_store import (
     append_batch,
@@ -134,6 +142,40 @@ def click_report_job(
     return read_manifest(spark, table_path, schemas.REPORT_CELLS, REPORT_KEYS)
 
 
+def click_report_refresh_job(
+    spark: SparkSession,
+    delivery: DataFrame,
+    name: str,
+    specs: DataFrame,
+    run_time: dt.datetime,
+    sums_path: str,
+    table_path: str,
+) -> DataFrame:
+    """Bring every month's provider click reports up to date with a delivery of clicks; returns the manifest.
+
+    ``name`` identifies the delivery, so that applying it again changes
+    nothing. Its clicks are added to the stored daily sums, and only reports
+    and months that it brought clicks for are rebuilt, from those sums. A run
+    that was stopped halfway is put right by applying the delivery again.
+    """
+    validate_specs(specs)
+    days = add_delivery(delivery, sums_path, name)
+    months = sorted({day.replace(day=1) for day in days})
+    starts = spark.createDataFrame([(m, period_label(m)) for m in months], "month date, period string")
+    log = delivery.where(F.col("source") == settings.CLICK_SOURCE).select(F.trunc("date", "month").alias("month"), "provider_name", "product_type")
+    touched = log.distinct().join(starts, "month").alias("t").join(
+        specs.select("report_id", "provider", F.col("product_type").alias("spec_type")).alias("s"),
+        (F.lower("t.provider_name") == F.lower("s.provider")) & (F.col("t.product_type") == F.col("s.spec_type")),
+    )
+    shared_folder(spark)
+    due = touched.select("report_id", "period").distinct().checkpoint()
+    first = months[0] if months else run_time.date()
+    last = (months[-1] if months else first) + dt.timedelta(days=31)
+    sums = read_sums(spark, sums_path, between=(first, last)).withColumn("month", F.trunc("date", "month")).join(starts, "month")
+    overwrite_partitions(cells_of_sums(sums, specs.join(due, "report_id")), table_path, REPORT_KEYS, due, run_time)
+    return read_manifest(spark, table_path, schemas.REPORT_CELLS, REPORT_KEYS)
+
+
 def all_provider_job(
     spark: SparkSession,
     clicks: DataFrame,
@@ -249,6 +291,43 @@ def change_impact_job(
     return run_summary(worklist_out, details_out, run_time)
 
 
+def monetised_change_job(
+    spark: SparkSession,
+    changes: DataFrame,
+    catalog: DataFrame,
+    links: DataFrame,
+    link_versions: DataFrame,
+    listings: DataFrame,
+    run_time: dt.datetime,
+    worklist_path: str,
+    details_path: str,
+    initial_watermark: dt.datetime,
+    link_lookback: dt.timedelta = dt.timedelta(days=40),
+    denied_types: tuple[str, ...] = ("Electricity",),
+) -> DataFrame:
+    """Append the worklist and details of monetised products changed since the last run.
+
+    A product counts as monetised by its current links and by link versions
+    saved since ``link_lookback`` before the watermark. Restarts work as in
+    :func:`change_impact_job`. Returns the run summary.
+    """
+    watermark = watermark_value(spark, details_path, initial_watermark)
+    batch = batch_id_for(watermark)
+    shared_folder(spark)
+    earning = monetised_products(links, link_versions, watermark - link_lookback)
+    earning = earning.where(~F.col("product_type").isin(*denied_types))
+    enriched = monetised_changes(changes, catalog, earning, watermark).checkpoint()
+    fresh = recent_matched_rows(listings).checkpoint()
+    append_batch(monetised_worklist(enriched, fresh, run_time), worklist_path, batch)
+    details = monetised_details(enriched, fresh, run_time)
+    append_batch(details, details_path, batch, order_cols=DETAIL_ORDER, latest=DETAIL_LATEST)
+    return run_summary(
+        read_batches(spark, worklist_path, schemas.MONETISED_WORKLIST).where(F.col("batch_id") == batch),
+        read_batches(spark, details_path, schemas.MONETISED_DETAILS).where(F.col("batch_id") == batch),
+        run_time,
+    )
+
+
 def quote_flatten_job(
     spark: SparkSession,
     responses: DataFrame,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from siteledger import settings
 from siteledger.functions.dates import recency_score
+from siteledger.functions.text import strip_query_string
 from siteledger.functions.urls import page_link
 from siteledger.operators.cms import eav_sibling_match, polymorphic_lookup
 from siteledger.operators.ordering import asc, desc, position_within
@@ -189,3 +190,42 @@ def page_freshness_summary(listings: DataFrame) -> DataFrame:
         F.count_distinct("page_link").alias("pages"),
         F.count_distinct(F.when(~fresh, F.col("page_link"))).alias("stale_pages"),
     )
+
+
+def listing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that only one of two listings holds: ``change`` is ``removed`` (old) or ``added`` (new).
+
+    Rows are equal if all columns are, NULL equal to NULL. Repeated rows count:
+    the old listing less the removed rows plus the added ones is the new
+    listing. One shuffle nets both listings, without a join.
+    """
+    columns = list(LISTING_COLUMNS)
+    both = old.select(*columns, F.lit(-1).alias("_n")).unionByName(new.select(*columns, F.lit(1).alias("_n")))
+    net = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    change = F.when(F.col("_n") < 0, "removed").otherwise("added").alias("change")
+    each = F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n")))
+    return net.select(change, *columns, each.alias("_copy")).drop("_copy")
+
+
+def monetised_product_reach(links: DataFrame, catalog: DataFrame, listings: DataFrame, clicks: DataFrame, host: str = settings.PAGE_HOST) -> DataFrame:
+    """Per product with an active link: pages that list it, their views, and its clicks.
+
+    ``clicks`` are the unique rows of the days looked at. Products without
+    pages, views or clicks stay, with 0. Views and clicks are summed per path
+    and per product before they meet the listings.
+    """
+    key = ["product_type", "product_id"]
+    covered = listed_types(catalog)
+    earning = links.where("active = 1").select(*key).distinct()
+    products = catalog.join(earning, key, "left_semi").join(covered, "product_type", "left_semi")
+    products = products.select(*key, F.col("provider_name").alias("provider"), "product_name")
+    fresh = (F.col("recency") == settings.FRESH_SCORE).cast("int")
+    placed = listings.where("product_id IS NOT NULL").groupBy(*key, "page_link").agg(F.max(fresh).alias("fresh"))
+    path = F.regexp_replace(strip_query_string("page"), r"/\z", "")
+    views = clicks.where(F.col("source") == settings.PAGE_VIEW_SOURCE).groupBy(page_link(path, host).alias("page_link"))
+    seen = placed.join(views.agg(F.count(F.lit(1)).alias("views")), "page_link", "left").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("fresh").alias("fresh_pages"), F.sum("views").alias("views")
+    )
+    clicked = clicks.where(F.col("source") == settings.CLICK_SOURCE).groupBy(*key).agg(F.count(F.lit(1)).alias("clicks"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pages", "fresh_pages", "views", "clicks")]
+    return products.join(seen, key, "left").join(clicked, key, "left").select(*key, "provider", "product_name", *counts)

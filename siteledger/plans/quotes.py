@@ -125,12 +125,13 @@ def pluck_field(parsed_responses: DataFrame) -> DataFrame:
     return recs.select("id", "pos", benefit_names("rec").alias("benefit_names"))
 
 
-def flatten_quotes(parsed_responses: DataFrame) -> DataFrame:
+def flatten_quotes(parsed_responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flat quote records of all three shapes, keyed by response and position.
 
     ``name`` and ``amount`` come from ``planName``/``premium``,
     ``product.name``/``price.amount`` or ``name``/``premium.amount``;
-    ``benefit_names`` is set for envelope records only.
+    ``benefit_names`` is set for envelope records only. ``carry`` names columns
+    of the responses to keep.
     """
     shapes = [
         ("premiums", PREMIUMS_PATH, "$.planName", "$.premium", False),
@@ -146,8 +147,8 @@ def flatten_quotes(parsed_responses: DataFrame) -> DataFrame:
         ]
     )
     entries = parsed_responses.where("valid").select(
-        F.col("id").alias("response_id"), F.explode(per_shape).alias("e")
-    ).select("response_id", "e.shape", F.posexplode("e.recs").alias("pos", "rec"))
+        F.col("id").alias("response_id"), *carry, F.explode(per_shape).alias("e")
+    ).select("response_id", *carry, "e.shape", F.posexplode("e.recs").alias("pos", "rec"))
 
     def pick(idx: int) -> Column:
         col = None
@@ -159,6 +160,7 @@ def flatten_quotes(parsed_responses: DataFrame) -> DataFrame:
         return col
 
     return entries.select(
+        *carry,
         "response_id",
         "shape",
         F.col("pos").cast("int").alias("pos"),

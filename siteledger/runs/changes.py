@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siteledger import settings
 from siteledger.functions import dates, text, urls
 from siteledger.operators import changes as ops
+from siteledger.plans import change_history
 from siteledger.plans import change_impact as plan
 from siteledger.runs.listings import listings_at
 from siteledger.runs.schedule import DENIED_TYPE, RUN_TIME, WATERMARK
@@ -187,3 +188,14 @@ def run_local_run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stale_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed products listed only on stale pages, which the worklist leaves out."""
     return plan.stale_listing_changes(_enriched(spark, tables_dir), listings_at(spark, tables_dir))
+
+
+def run_catalog_field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value every catalog field held, and from when to when."""
+    return change_history.catalog_field_history(read_table(spark, tables_dir, "field_changes"))
+
+
+def run_change_click_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks on a product in the week before and the week after each of its changes."""
+    changes, clicks = read_table(spark, tables_dir, "field_changes"), read_table(spark, tables_dir, "click_log")
+    return change_history.change_click_effect(changes, clicks)

@@ -161,3 +161,13 @@ def run_late_clicks_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_provider_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-to-date clicks, applications and conversion per type and provider."""
     return reports.provider_conversion(read_table(spark, tables_dir, "click_log"), MTD_START, AS_OF)
+
+
+def run_page_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, clicks, applications and spend per month and content page, over the whole log."""
+    return ops.page_earnings(read_table(spark, tables_dir, "click_log"), read_table(spark, tables_dir, "cms_pages"))
+
+
+def run_closed_month_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and spend per provider and month, known at its closing and landed since."""
+    return ops.closed_month_corrections(read_table(spark, tables_dir, "click_log"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.operators import cms
-from siteledger.operators.clicks import page_views, pageviews_by_channel
+from siteledger.operators.clicks import page_views, pageviews_by_channel, unique_clicks
 from siteledger.plans import listings as plan
 from siteledger.runs.schedule import AS_OF
 from siteledger.sources.tables import read_table
@@ -120,3 +120,17 @@ def run_recency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_page_freshness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh and stale listings and pages per product type on the run date."""
     return plan.page_freshness_summary(listings_at(spark, tables_dir))
+
+
+def run_broken_product_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product references on CMS pages that lead to no catalog product."""
+    names = ("cms_entities", "cms_pages", "cms_components", "product_master")
+    return cms.broken_references(*_tables(spark, tables_dir, *names))
+
+
+def run_monetised_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, views and clicks of every product with an active link, over the last seven days."""
+    links, catalog, log = _tables(spark, tables_dir, "links", "product_master", "click_log")
+    week = (F.col("date") >= F.lit(AS_OF - dt.timedelta(days=7))) & (F.col("date") < F.lit(AS_OF))
+    clicks = unique_clicks(log.where(week).select("click_id", "source", "page", "product_type", "product_id"))
+    return plan.monetised_product_reach(links, catalog, listings_at(spark, tables_dir), clicks)

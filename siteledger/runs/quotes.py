@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.plans import partners
 from siteledger.plans import quotes as plan
 from siteledger.sources.tables import read_table
 
@@ -55,3 +56,13 @@ def run_envelope_benefits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_malformed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that are NULL, empty or not valid JSON, with the reason."""
     return plan.malformed(_parsed(spark, tables_dir))
+
+
+def run_partner_quote_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each partner answers, and its lowest and median price, per destination."""
+    return partners.partner_quote_prices(_parsed(spark, tables_dir))
+
+
+def run_partner_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON fields of every partner's responses by month, and how they changed."""
+    return partners.partner_schema_drift(_parsed(spark, tables_dir))

@@ -37,6 +37,8 @@ STALE_SCORE = 1
 
 #: Value of the worklist's live-link column until links are checked.
 GTS_LIVE_DEFAULT = "tbc"
+#: The flag on the worklist of monetised products, which all have a live link.
+GTS_LIVE_MONETISED = "yes"
 
 #: Product-page routes, per product type, of the current product pages.
 PRODUCT_PAGE_ROUTES = {

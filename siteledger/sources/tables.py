@@ -48,6 +48,10 @@ SCHEMAS: dict[str, StructType] = {
     "quote_responses": struct(
         "id bigint, request_url string, third_party_response string, received_at timestamp_ntz"
     ),
+    "links": struct("id bigint, product_type string, product_id bigint, active int"),
+    "link_versions": struct(
+        "id bigint, link_id bigint, product_type string, product_id bigint, active int, created_at timestamp_ntz"
+    ),
 }
 
 

@@ -35,15 +35,15 @@ from siteledger.sources.report_store import append_batch, read_batches
 from siteledger.sources.tables import SCHEMAS
 
 
-def change_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log at ``source``, a folder of Parquet files or one file, as a stream.
+def table_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The source table at ``source``, a folder of Parquet files or one file, as a stream.
 
     A source without files raises an error instead of streaming nothing.
     """
-    files = spark.read.schema(SCHEMAS["field_changes"]).parquet(source).inputFiles()
+    files = spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles()
     if not files:
-        raise FileNotFoundError(f"no change log files at {source}")
-    reader = spark.readStream.schema(SCHEMAS["field_changes"])
+        raise FileNotFoundError(f"no {table} files at {source}")
+    reader = spark.readStream.schema(SCHEMAS[table])
     folder, _, name = source.rstrip("/").rpartition("/")
     if files[0].endswith(f"/{name}"):
         # Streams read folders; a lone file is picked out of its own.
@@ -53,6 +53,11 @@ def change_log_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
+def change_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change log at ``source`` as a stream, see :func:`table_stream`."""
+    return table_stream(spark, "field_changes", source, max_files_per_trigger)
+
+
 def process_batch(
     batch: DataFrame,
     epoch_id: int,

@@ -22,6 +22,8 @@ TABLES = (
     "cms_templates",
     "report_specs",
     "quote_responses",
+    "links",
+    "link_versions",
 )
 
 
