@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from siteledger.llm import (
     byte_bpe,
     chat_format,
+    collocations,
     contamination,
     languages,
     licenses,
@@ -152,3 +153,8 @@ def run_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def run_ngram_join(spark: SparkSession, tables: str) -> DataFrame:
     """Class of near copies that every document belongs to."""
     return ngram_join.near_copies(table(spark, tables, "documents"))
+
+
+def run_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.collocations(table(spark, tables, "documents"))
