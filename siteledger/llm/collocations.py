@@ -38,7 +38,7 @@ SCALE = 1_000_000
 #: Bits of the bitmap of frequent pairs (16 MB).
 SIEVE_BITS = 1 << 27
 #: Words a task counts before it passes the counts on, and characters read at a time.
-CHUNK_WORDS, CHUNK_CHARS = 2_000_000, 1_000_000
+CHUNK_WORDS, CHUNK_CHARS = 1_000_000, 1_000_000
 
 #: Lowers A-Z, and makes every break a line end and every gap a space.
 _FOLD = bytes(10 if b in BREAKS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
