@@ -17,6 +17,7 @@ from siteledger.llm import (
     chat_format,
     collocations,
     contamination,
+    conversation_trie,
     languages,
     licenses,
     line_dedup,
@@ -158,3 +159,11 @@ def run_ngram_join(spark: SparkSession, tables: str) -> DataFrame:
 def run_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The strongest phrases of every language."""
     return collocations.collocations(table(spark, tables, "documents"))
+
+
+def trie_digests(conversations: DataFrame) -> DataFrame:
+    """Figures of every node of the trie of ``conversations``, with a digest of those that end there."""
+    nodes, ends = conversation_trie.conversation_trie(conversations)
+    listed = nodes.join(conversation_trie.list_digests(ends), "node", "left")
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"))
+    return listed.select(*figures, F.coalesce("sha256", digest(F.lit(""))).alias("ends_sha256"))
