@@ -25,6 +25,7 @@ from siteledger.llm import (
     quality_rules,
     secrets,
     substring_dedup,
+    vector_copies,
 )
 
 #: The rank file used, in the folder that TOKENIZER_DIR names.
@@ -167,3 +168,9 @@ def trie_digests(conversations: DataFrame) -> DataFrame:
     listed = nodes.join(conversation_trie.list_digests(ends), "node", "left")
     figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"))
     return listed.select(*figures, F.coalesce("sha256", digest(F.lit(""))).alias("ends_sha256"))
+
+
+def run_vector_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and connected group of every embedding, and whether it is the one of its group to keep."""
+    found = vector_copies.vector_copies(table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
