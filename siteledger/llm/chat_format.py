@@ -1,10 +1,12 @@
 """Chat turns as one training text per conversation, checked by reading it back.
 
 A turn is written as ``### role: text</turn>`` and a line break. Text that
-holds a marker or a backslash would be read back differently, so every turn is
+holds a marker or a backslash may be read back differently, so every turn is
 first written as it is and parsed; where the parser doesn't return the source,
 the turn is written again with its backslashes doubled and its markers broken
-by a backslash, which the parser undoes. All steps are Spark functions.
+by a backslash, which the parser undoes. So are texts with a marker that the
+parser would cope with: whoever trains on the result may take it for a turn.
+All steps are Spark functions.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ END = CLOSE + "\n"
 
 
 def escape_text(text: Column) -> Column:
-    r"""``\`` becomes ``\\``, ``</turn>`` becomes ``<\/turn>``."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit(CLOSE), F.lit("<\\/turn>"))
+    r"""``\`` becomes ``\\``, ``</turn>`` becomes ``<\/turn>`` and ``### `` becomes ``\### ``."""
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit(CLOSE), F.lit("<\\/turn>")), F.lit(OPEN), F.lit("\\" + OPEN))
 
 
 def escape_role(role: Column) -> Column:
@@ -81,8 +84,9 @@ def format_conversations(
     back = parse_turns(plain)
     same = (F.size(back) == 1) & (back[0]["role"] == F.col("_role")) & (back[0]["text"] == F.col("_text"))
     # Only texts with a backslash or marker can differ; the others skip the parser.
-    suspect = F.contains("_text", F.lit("\\")) | F.contains("_text", F.lit(CLOSE))
-    body = F.when(~suspect, F.col("_text")).when(same, F.col("_text")).otherwise(escape_text(F.col("_text")))
+    marked = F.contains("_text", F.lit(CLOSE)) | F.contains("_text", F.lit(OPEN))
+    suspect = marked | F.contains("_text", F.lit("\\"))
+    body = F.when(~suspect, F.col("_text")).when(~marked & same, F.col("_text")).otherwise(escape_text(F.col("_text")))
     written = source.withColumn("_body", body).select(
         "_conv",
         F.struct(

@@ -1,23 +1,24 @@
 """Groups of near copies from buckets of candidates.
 
 A bucket holds items that may be alike. Comparing all pairs of a bucket grows
-with the square of its size, so every item is compared with the bucket's leader
-first: the item that shares the most buckets with others, which is the one most
-of them resemble. What this leaves outside the leader's group is compared with
-the rest of the bucket, either all of it, a few items at a time, or the pairs
-that a caller's exact filter can't rule out. Every similar pair that shares a
-bucket ends in one group. Only DataFrame operations are used.
+with the square of its size, so items are compared with their neighbours in it:
+in a group of near copies that is enough to link them all. What is still apart
+after that is compared again, one item for each group found so far, until no
+more groups join. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.llm.texts import stored
 
+#: Items that each item of a bucket is compared with in later rounds; the first round takes one.
+NEIGHBOURS = 3
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """(``node``, ``group``) for every node of ``edges`` (``a``, ``b``); the group is its smallest node.
@@ -43,107 +44,42 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         tree = larger.join(least, "u").select("v", "m").union(least).toDF("u", "v").where("u != v").distinct()
 
 
-def led_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (``bucket``, ``node``, no row twice) of buckets with two nodes or more, with each bucket's ``leader``."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(members.join(sizes, "bucket"), "buckets", large=True)
-    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    best = shared.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("best"))
-    return stored(shared.join(best, "bucket").select("bucket", "node", F.col("best.node").alias("leader")), "led")
-
-
-def overlapping_pairs(rows: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of one leader's nodes in different groups whose sets may reach a Jaccard similarity of ``threshold``.
-
-    None that does is left out. Besides ``leader``, ``node``, ``g`` and
-    ``outside``, ``rows`` tell of the node's set its ``size``, how much of it is
-    ``common`` with the leader's, and as ``rare`` the part without the leader's
-    elements of the set's prefix, in an order that puts the leader's last.
-
-    Two alike sets share the first of their common elements within both prefixes.
-    If that is an element the leader lacks, the pair is found by it. Otherwise all
-    their common elements are the leader's, and each set must have enough of those,
-    which few sets unlike the leader do.
-    """
-    known = stored(rows, "prefixes")
-    share = threshold / (1 + threshold)
-    sides = [
-        known.select("leader", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "g", "outside", "size", "common", "rare")))
-        for side in "ab"
-    ]
-    one, two = sides[0].where("outside_a"), sides[1]
-    differ = F.col("g_a") != F.col("g_b")
-    needed = share * (F.col("size_a") + F.col("size_b")) - 1e-9
-
-    def step(size: Column) -> Column:
-        return F.floor(F.log(size) * 10)
-
-    least = F.ceil(threshold * F.col("size_a") - 1e-9)
-    most = F.floor(F.col("common_a") / share - F.col("size_a") + 1e-9)
-    steps = F.explode(F.sequence(step(least), step(most))).alias("step")
-    by_size = one.where(least <= most).select("*", steps).join(two.withColumn("step", step(F.col("size_b"))), ["leader", "step"])
-    by_size = by_size.where(differ & (F.least("common_a", "common_b") >= needed))
-
-    elements = known.select("leader", "g", F.explode("rare").alias("element")).groupBy("leader", "element")
-    elements = elements.agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("leader", "element")
-    left = one.withColumn("element", F.explode("rare_a")).join(elements, ["leader", "element"])
-    right = two.withColumn("element", F.explode("rare_b")).join(elements, ["leader", "element"])
-    by_element = left.join(right, ["leader", "element"]).where(differ & (F.least("size_a", "size_b") >= needed))
-
-    pairs = [p.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")) for p in (by_size, by_element)]
-    return pairs[0].union(pairs[1]).distinct()
+def neighbour_pairs(members: DataFrame, order: list, neighbours: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``members`` (``bucket``, ``node``, ``group``) that are ``neighbours`` or fewer places apart in a bucket and in different groups."""
+    placed = Window.partitionBy("bucket").orderBy(*order)
+    before = F.array(*[F.lag(F.struct("node", "group"), i).over(placed) for i in range(1, neighbours + 1)])
+    near = members.select("node", "group", before.alias("before")).select("node", "group", F.explode("before").alias("x"))
+    near = near.where("x IS NOT NULL AND x.group != group")
+    return near.select(F.least("node", "x.node").alias("a"), F.greatest("node", "x.node").alias("b")).distinct()
 
 
 def link_buckets(
-    members: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    similar: Callable[[DataFrame], DataFrame],
-    possible: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """(links, groups) of ``members`` (``bucket``, ``node``, no row twice).
-
-    ``fetch`` gets the nodes that share a bucket and returns each with its
-    ``content``; ``similar`` gets pairs (``a``, ``b``) with their contents
-    (``ca``, ``cb``) and returns those that are alike. Links are the pairs
-    found alike, groups are as in :func:`connected_groups`.
-
-    ``possible`` gets the rows (``leader``, ``node``, ``g``, ``outside``) of all
-    leaders with a node outside their group, and the contents. It returns at
-    least the pairs of one leader's nodes that are alike and differ in ``g``.
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similar: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Groups, as in :func:`connected_groups`, of alike ``members`` (``bucket``, ``node``, no row twice).
+
+    ``fetch`` gets nodes and returns each with its ``content``; ``similar`` gets
+    pairs (``a``, ``b``) with their contents (``ca``, ``cb``) and returns those
+    that are alike. In the first round neighbours are the same in every bucket,
+    which keeps pairs few; later, another item stands for a group in each bucket
+    and round. Up to NEIGHBOURS + 1 groups of a bucket are compared all with all.
     """
-    shared = led_buckets(members)
-    contents = stored(fetch(shared.select("node").distinct()), "contents", large=True)
 
     def alike(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        contents = stored(fetch(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "contents")
         both = pairs.join(contents.toDF("a", "ca"), "a").join(contents.toDF("b", "cb"), "b")
-        return stored(similar(both).select("a", "b"), "links")
+        return stored(similar(both).select("a", "b"), "links", large=True)
 
-    pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = alike(pairs)
-    compared = 1
+    links = alike(neighbour_pairs(members.withColumn("group", F.col("node")), [F.xxhash64("node")], 1))
+    turn = 0
     while True:
+        turn += 1
         groups = stored(connected_groups(links), "groups")
-        named = shared.join(groups.withColumnRenamed("group", "g"), "node", "left")
-        named = stored(named.select("bucket", "node", "leader", F.coalesce("g", "node").alias("g")), "named")
-        main = named.where("node = leader").select("leader", F.col("g").alias("main")).distinct()
-        if possible:
-            rows = named.join(main, "leader").select("leader", "node", "g", (F.col("g") != F.col("main")).alias("outside"))
-            left = rows.where("outside").select("leader").distinct()
-            found = alike(possible(rows.distinct().join(left, "leader", "left_semi"), contents))
-            links = links.union(found).distinct()
-            return links, groups if found.isEmpty() else stored(connected_groups(links), "groups")
-        outside = named.join(main, "leader").where("g != main")
-        most = outside.groupBy("bucket").count().agg(F.max("count")).first()[0]
-        if not most:
-            return links, groups
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"))
-        more = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= compared)
-        more = more.select("bucket", F.col("node").alias("a"), F.col("g").alias("ga"))
-        rest = named.select("bucket", F.col("node").alias("b"), F.col("g").alias("gb"))
-        pairs = more.join(rest, "bucket").where("ga != gb")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = alike(pairs)
-        links = stored(links.union(found), "links")
-        if most <= compared:
-            return links, groups if found.isEmpty() else stored(connected_groups(links), "groups")
-        compared *= 8
+        named = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
+        drawn = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("draw"), "node")
+        standing = named.groupBy("bucket", "group").agg(F.min(drawn).alias("one")).select("bucket", "group", "one.*")
+        found = alike(neighbour_pairs(standing, ["draw"], NEIGHBOURS))
+        if found.isEmpty():
+            return groups
+        links = links.union(found)

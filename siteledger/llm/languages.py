@@ -34,7 +34,9 @@ SCRIPT_SHARE = 0.01
 #: Distinct words a task remembers before it starts afresh, and how many it scores at once.
 CACHED_WORDS, SCORED_WORDS = 400_000, 4096
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters. Number signs that are neither digits nor letters, such as ² and Ⅷ, count as word characters and are left out.
+_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 
 #: First code point of each Unicode range, and its script.
 SCRIPTS = (
