@@ -3,8 +3,7 @@
 A bucket holds items that may be alike. Comparing all pairs of a bucket grows
 with the square of its size, so items are compared with their neighbours in it:
 in a group of near copies that is enough to link them all. What is still apart
-after that is compared again, one item for each group found so far, until no
-more groups join. Only DataFrame operations are used.
+after that is compared with other neighbours until no more groups join. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from siteledger.llm.texts import stored
 
 #: Items that each item of a bucket is compared with in later rounds; the first round takes one.
-NEIGHBOURS = 3
+NEIGHBOURS = 8
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -61,8 +60,8 @@ def link_buckets(
     ``fetch`` gets nodes and returns each with its ``content``; ``similar`` gets
     pairs (``a``, ``b``) with their contents (``ca``, ``cb``) and returns those
     that are alike. In the first round neighbours are the same in every bucket,
-    which keeps pairs few; later, another item stands for a group in each bucket
-    and round. Up to NEIGHBOURS + 1 groups of a bucket are compared all with all.
+    which keeps pairs few; later they are others in each bucket and round. Buckets
+    of up to NEIGHBOURS + 1 items are compared all with all.
     """
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -71,15 +70,22 @@ def link_buckets(
         both = pairs.join(contents.toDF("a", "ca"), "a").join(contents.toDF("b", "cb"), "b")
         return stored(similar(both).select("a", "b"), "links", large=True)
 
-    links = alike(neighbour_pairs(members.withColumn("group", F.col("node")), [F.xxhash64("node")], 1))
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Members of buckets that hold more than one group; the others are done with."""
+        bucket = Window.partitionBy("bucket")
+        ends = rows.withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket)})
+        return stored(ends.where("low != high").drop("low", "high"), "shared", large=True)
+
+    members = mixed(members.select("bucket", "node", F.col("node").alias("group")))
+    links = alike(neighbour_pairs(members, [F.xxhash64("node")], 1))
     turn = 0
     while True:
         turn += 1
         groups = stored(connected_groups(links), "groups")
-        named = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-        drawn = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("draw"), "node")
-        standing = named.groupBy("bucket", "group").agg(F.min(drawn).alias("one")).select("bucket", "group", "one.*")
-        found = alike(neighbour_pairs(standing, ["draw"], NEIGHBOURS))
+        named = members.drop("group").join(groups, "node", "left")
+        members = mixed(named.select("bucket", "node", F.coalesce("group", "node").alias("group")))
+        found = alike(neighbour_pairs(members, [F.xxhash64("node", "bucket", F.lit(turn))], NEIGHBOURS))
         if found.isEmpty():
             return groups
-        links = links.union(found)
+        # Each group found so far is one link per item from here on.
+        links = groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(found)
