@@ -82,7 +82,7 @@ def stored(df: DataFrame, label: str, large: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_folder(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     if large:
         gc.collect()
         spark.sparkContext._jvm.System.gc()
