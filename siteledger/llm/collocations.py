@@ -209,7 +209,7 @@ def collocations(
     Only A-Z are lowered. A NULL text has no words, a NULL language is ``und``;
     repeated rows count each time. Ties in score go by count, then by phrase.
     """
-    found = stored(phrase_counts(docs, text, lang, longest, least), "phrases", large=True)
+    found = stored(phrase_counts(docs, text, lang, longest, least), "phrases")
     scored = cut_scores(found).join(covered_phrases(found, covered), ["lang", "phrase"], "left_anti")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)

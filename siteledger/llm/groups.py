@@ -68,13 +68,13 @@ def link_buckets(
         pairs = stored(pairs, "pairs")
         contents = stored(fetch(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "contents")
         both = pairs.join(contents.toDF("a", "ca"), "a").join(contents.toDF("b", "cb"), "b")
-        return stored(similar(both).select("a", "b"), "links", large=True)
+        return stored(similar(both).select("a", "b"), "links")
 
     def mixed(rows: DataFrame) -> DataFrame:
         """Members of buckets that hold more than one group; the others are done with."""
         bucket = Window.partitionBy("bucket")
         ends = rows.withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket)})
-        return stored(ends.where("low != high").drop("low", "high"), "shared", large=True)
+        return stored(ends.where("low != high").drop("low", "high"), "shared")
 
     members = mixed(members.select("bucket", "node", F.col("node").alias("group")))
     links = alike(neighbour_pairs(members, [F.xxhash64("node")], 1))

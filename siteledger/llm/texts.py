@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -21,6 +20,9 @@ ARROW = {
     "array<string>": pa.list_(pa.string()),
 }
 
+#: Setting by which Spark deletes a query's shuffle files once the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _UPPER = bytes(range(65, 91))
 #: Maps ASCII letters to lower case and every other ASCII sign but digits to a space.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(
@@ -72,18 +74,22 @@ def map_texts(
     return source.mapInArrow(run, ", ".join(ddl))
 
 
-def stored(df: DataFrame, label: str, large: bool = False) -> DataFrame:
+def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
-    Unlike a checkpoint the copy is compressed and read column by column.
-    The shuffle files behind it are not needed again; Spark deletes them once
-    the planning process has collected its garbage. After a ``large`` step that
-    is asked for, as several of them would otherwise fill the disks together.
+    Unlike a checkpoint the copy is compressed and read column by column. The
+    shuffle files behind it are deleted as soon as it is written, so that those
+    of several steps never fill the disks together.
     """
     spark = df.sparkSession
     path = new_work_folder(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    if large:
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
