@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger import settings
+from siteledger.functions._cols import lookup
 from siteledger.functions.dates import zoneless
 from siteledger.functions.text import scrub_value
 from siteledger.functions.urls import product_deep_url, product_url
@@ -79,25 +80,49 @@ def enriched_changes(changes: DataFrame, catalog: DataFrame, watermark: dt.datet
     return enrich_changes(committed_changes(changes, watermark), catalog)
 
 
+def _match_type(type_aliases: dict[str, str] | None) -> Column:
+    """The type under which a listing's changes are logged."""
+    own = F.col("product_type")
+    return F.coalesce(lookup(type_aliases, "product_type"), own) if type_aliases else own
+
+
+def changed_listings(enriched: DataFrame, listings: DataFrame, type_aliases: dict[str, str] | None = None) -> DataFrame:
+    """Fresh listings of changed products, authors merged.
+
+    Fresh pages are filtered before the join so stale listings never reach
+    the shuffle. ``type_aliases`` are those of :func:`worklist_rows`.
+    """
+    fresh = listings.where(F.col("recency") == settings.FRESH_SCORE).select(*LISTING_COLUMNS)
+    changed = enriched.select(F.col("product_type").alias("_match_type"), "product_id").distinct()
+    hits = fresh.withColumn("_match_type", _match_type(type_aliases)).join(changed, ["_match_type", "product_id"], "left_semi")
+    return merge_authors(hits.select(*LISTING_COLUMNS))
+
+
+def with_changed_fields(listed: DataFrame, fields: DataFrame, type_aliases: dict[str, str] | None = None) -> DataFrame:
+    """``listed`` rows with the ``changed_fields`` of their product.
+
+    A product's list grows with its changes and is repeated on each of its
+    listings, so this comes after all grouping and sorting of the rows. Those
+    of a product stay together, and a task holds few products: equal lists then
+    take up little room in a file.
+    """
+    listed = listed.repartition(int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PRODUCT_KEY)
+    if not type_aliases:
+        return impact_by_id(listed, fields)
+    f = fields.select(F.col("product_type").alias("_match_type"), "product_id", "changed_fields")
+    keyed = listed.withColumn("_match_type", _match_type(type_aliases))
+    return keyed.join(f, ["_match_type", "product_id"]).select(*listed.columns, "changed_fields")
+
+
 def worklist_rows(enriched: DataFrame, listings: DataFrame, type_aliases: dict[str, str] | None = None) -> DataFrame:
     """Fresh listings of changed products, authors merged, ``product_id`` kept.
 
-    Fresh pages are filtered before the join so stale listings never reach
-    the shuffle. Listing types match change types exactly; ``type_aliases``
+    Listing types match change types exactly; ``type_aliases``
     (listing type to catalog type, such as ``{"CarLoan": "PersonalLoan"}``)
     lets a listing of an alias type match changes logged under the type
     whose table it shares. The listing keeps its own type.
     """
-    fresh = listings.where(F.col("recency") == settings.FRESH_SCORE).select(*LISTING_COLUMNS)
-    fields = changed_fields(enriched)
-    if not type_aliases:
-        return merge_authors(impact_by_id(fresh, fields))
-    from siteledger.functions._cols import lookup
-
-    keyed = fresh.withColumn("_match_type", F.coalesce(lookup(type_aliases, "product_type"), F.col("product_type")))
-    f = fields.select(F.col("product_type").alias("_match_type"), "product_id", "changed_fields")
-    hits = keyed.join(f, ["_match_type", "product_id"]).select(*LISTING_COLUMNS, "changed_fields")
-    return merge_authors(hits)
+    return with_changed_fields(changed_listings(enriched, listings, type_aliases), changed_fields(enriched), type_aliases)
 
 
 def worklist_by_author(enriched: DataFrame, listings: DataFrame) -> DataFrame:
@@ -268,6 +293,15 @@ def sort_worklist(worklist: DataFrame) -> DataFrame:
     return position_within(worklist, ["product_type"], order)
 
 
+def sorted_worklist(
+    enriched: DataFrame, listings: DataFrame, run_time: dt.datetime, gts_live: str = settings.GTS_LIVE_DEFAULT
+) -> DataFrame:
+    """The worklist with ``pos`` as in :func:`sort_worklist`; rows get their changed fields once they are numbered."""
+    placed = sort_worklist(changed_listings(enriched, listings).withColumn("gts_live", F.lit(gts_live)))
+    rows = with_changed_fields(placed, changed_fields(enriched)).withColumn("run_time", zoneless(run_time))
+    return rows.select(*WORKLIST_COLUMNS, "pos")
+
+
 def monetised_changes(changes: DataFrame, catalog: DataFrame, monetised: DataFrame, watermark: dt.datetime) -> DataFrame:
     """Enriched changes after ``watermark`` of the monetised ``(type, id)`` pairs."""
     return enriched_changes(changes, catalog, watermark).join(monetised.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")

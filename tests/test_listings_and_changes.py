@@ -7,7 +7,7 @@ import datetime as dt
 
 
 from siteledger.operators.changes import changed_fields, committed_changes, details_in_worklist, impact_by_id, impact_by_name
-from siteledger.plans.change_impact import change_details, change_worklist
+from siteledger.plans.change_impact import change_details, change_worklist, enriched_changes, sorted_worklist, worklist_rows
 from siteledger.plans.listings import merge_authors, page_listings
 from siteledger.sources.tables import SCHEMAS
 
@@ -133,14 +133,10 @@ def test_one_change_three_fresh_pages_one_detail_row(spark):
     assert len(details) == 1
     assert details[0]["new_value"] == "'1 " and details[0]["product_page_link"] == "compare.example/home-loans/information/acme-bank"
     enriched_keys = spark.createDataFrame([("HomeLoan", 10)], "product_type string, product_id long")
-    from siteledger.plans.change_impact import enriched_changes
-
     assert details_in_worklist(enriched_changes(changes, catalog, FRESH), enriched_keys).count() == 1
 
 
 def test_alias_types_match_only_with_the_alias_map(spark):
-    from siteledger.plans.change_impact import enriched_changes, worklist_rows
-
     catalog = spark.createDataFrame([("PersonalLoan", 20, "Car Loan Plus", 1, "Acme Bank", 5, "Car")], SCHEMAS["product_master"])
     changes = spark.createDataFrame([change(1, "PersonalLoan", 20, "rate", FRESH + dt.timedelta(days=1))], CHANGE_SCHEMA)
     listings = spark.createDataFrame(
@@ -150,3 +146,28 @@ def test_alias_types_match_only_with_the_alias_map(spark):
     assert worklist_rows(enriched, listings).count() == 0
     rows = worklist_rows(enriched, listings, {"CarLoan": "PersonalLoan"}).collect()
     assert [(r["product_type"], r["changed_fields"]) for r in rows] == [("CarLoan", "rate")]
+
+
+def changed_products(spark):
+    """Two changed products on some pages, as enriched changes and listings."""
+    catalog = spark.createDataFrame(CATALOG, SCHEMAS["product_master"])
+    day = FRESH + dt.timedelta(days=1)
+    changes = spark.createDataFrame([change(1, "HomeLoan", 10, "rate", day), change(2, "HomeLoan", 11, "fee", day)], CHANGE_SCHEMA)
+    rows = [listing(11, "/b"), listing(10, "/a", "Ann"), listing(10, "/a", "Bob"), listing(10, "/c"), listing(12, "/a")]
+    return enriched_changes(changes, catalog, FRESH), spark.createDataFrame(rows, LISTING_SCHEMA)
+
+
+def test_details_do_not_carry_the_lists_of_changed_fields(spark):
+    enriched, listings = changed_products(spark)
+    details = details_in_worklist(enriched, worklist_rows(enriched, listings))
+    assert details.count() == 2
+    assert "changed_fields" not in details._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_worklist_rows_are_numbered_before_they_get_their_changed_fields(spark):
+    enriched, listings = changed_products(spark)
+    found = sorted_worklist(enriched, listings, dt.datetime(2026, 6, 20, 9))
+    rows = sorted((r["pos"], r["page_link"], r["page_author"], r["changed_fields"]) for r in found.collect())
+    assert rows == [(1, "/a", "Ann,Bob", "rate"), (2, "/b", None, "fee"), (3, "/c", None, "rate")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "LogicalRDD" in x and "changed_fields" in x]
