@@ -173,7 +173,7 @@ def run_sort_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_sort_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worklist rows numbered in editor order within each product type."""
-    return plan.sort_worklist(run_change_worklist(spark, tables_dir))
+    return plan.sorted_worklist(_enriched(spark, tables_dir), listings_at(spark, tables_dir), RUN_TIME)
 
 
 def run_local_run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
