@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger import settings
-from siteledger.operators.changes import PRODUCT_KEY
+from siteledger.operators.changes import PRODUCT_KEY, changed_fields
 from siteledger.plans import schemas
 from siteledger.plans.change_impact import (
     DETAIL_COLUMNS,
     DETAIL_LATEST,
     DETAIL_ORDER,
+    changed_listings,
     detail_rows,
     enriched_changes,
+    with_changed_fields,
     worklist_layout,
-    worklist_rows,
 )
 from siteledger.session import shared_folder
 from siteledger.sources.report_store import append_batch, read_batches
@@ -72,8 +73,9 @@ def process_batch(
     spark = batch.sparkSession
     batch_id = f"epoch-{epoch_id:08d}"
     enriched = enriched_changes(batch, catalog, watermark).checkpoint()
-    rows = worklist_rows(enriched, listings).checkpoint()
-    append_batch(worklist_layout(rows, run_time), worklist_path, batch_id)
+    rows = changed_listings(enriched, listings).checkpoint()
+    fields = changed_fields(enriched).checkpoint()
+    append_batch(worklist_layout(with_changed_fields(rows, fields), run_time), worklist_path, batch_id, stable=True)
     details = detail_rows(enriched, rows.select(*PRODUCT_KEY), run_time)
     # Skip rows already written by earlier epochs. A repeated row has the
     # same change day, so only the days of this batch (a short list) are
